@@ -12,4 +12,10 @@ from importlib import resources
 def sql_text(name: str) -> str | None:
     """The DuckDB statement that states job ``name``'s result, or None if it has none."""
     path = resources.files("churnscope.plans").joinpath("sql", f"{name}.sql")
-    return path.read_text() if path.is_file() else None
+    if not path.is_file():
+        return None
+    text = path.read_text()
+    if "{{scored_subscribers}}" in text:
+        shared = resources.files("churnscope.plans").joinpath("sql", "_scored_subscribers.sql").read_text()
+        text = text.replace("{{scored_subscribers}}", shared.strip())
+    return text
