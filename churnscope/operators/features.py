@@ -49,6 +49,10 @@ class Preprocessor:
         return out
 
 
+def _num(v):
+    return None if v is None else float(v)
+
+
 PREP_SCHEMA = ("step string, column_name string, level string, position int, "
                "center double, scale double")
 
@@ -60,7 +64,7 @@ def preprocessor_from_rows(rows) -> Preprocessor:
         if step == "log":
             logs.append(r["column_name"])
         elif step == "scale":
-            scale[r["column_name"]] = (float(r["center"]), float(r["scale"]), r["position"])
+            scale[r["column_name"]] = (_num(r["center"]), _num(r["scale"]), r["position"])
         elif step == "onehot":
             onehot.append((r["column_name"], r["level"], r["position"]))
     return Preprocessor(tuple(sorted(set(logs))), scale, tuple(onehot))
@@ -88,7 +92,7 @@ def prepared_value(column: str, prep: Preprocessor, df_col=F.col) -> Column:
         x = F.when(x > -1.0, F.ln(x + F.lit(1.0)))
     if column in prep.scale:
         center, scale, _ = prep.scale[column]
-        x = (x - F.lit(center)) / F.lit(scale)
+        x = (x - F.lit(center).cast("double")) / F.lit(scale).cast("double")
     return x
 
 

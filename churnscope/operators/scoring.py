@@ -69,12 +69,17 @@ def _tree_expr(nodes: dict[int, Node], feats: dict[str, Column], node_id: int =
                depth: int = 0) -> Column:
     if depth > 64:
         raise ValueError("tree deeper than 64 levels or cyclic")
+    if node_id is None or node_id not in nodes:
+        # A broken pointer reaches no leaf: the tree adds nothing for this row.
+        return F.lit(0.0)
     nd = nodes[node_id]
     if nd.feature is None:
         return F.lit(float(nd.leaf if nd.leaf is not None else 0.0))
     if nd.feature not in feats:
         raise ValueError(f"tree uses unknown feature {nd.feature!r}")
-    x, t = feats[nd.feature], F.lit(float(nd.threshold))
+    # A null threshold makes the comparison null, so a present value takes the "no" branch.
+    t = F.lit(float(nd.threshold)) if nd.threshold is not None else F.lit(None).cast("double")
+    x = feats[nd.feature]
     yes = _tree_expr(nodes, feats, nd.yes, depth + 1)
     no = _tree_expr(nodes, feats, nd.no, depth + 1)
     if nd.missing == nd.yes:
@@ -143,9 +148,9 @@ def with_probability(df: DataFrame, model: ScoringModel, out: str = "_p",
     feats = encoded_features(model.prep, df_col)
     used = sorted({nd.feature for nodes in model.ensemble.trees.values() for nd in nodes.values()
                    if nd.feature is not None})
-    unknown = [u for u in used if u not in feats]
-    if unknown:
-        raise ValueError(f"trees use features the preprocessor does not produce: {unknown}")
+    # A feature named by a tree but produced by no preprocessing row has no value: the
+    # tree follows its missing branch, as it does for a null feature.
+    feats = {**{u: F.lit(None).cast("double") for u in used if u not in feats}, **feats}
     fcols = {name: f"_f{i}_{out}" for i, name in enumerate(used)}
     with_feats = df.select("*", *[feats[name].alias(c) for name, c in fcols.items()])
     parts = margin_columns(model.ensemble, {name: F.col(c) for name, c in fcols.items()})

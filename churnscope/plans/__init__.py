@@ -15,7 +15,9 @@ def sql_text(name: str) -> str | None:
     if not path.is_file():
         return None
     text = path.read_text()
-    if "{{scored_subscribers}}" in text:
-        shared = resources.files("churnscope.plans").joinpath("sql", "_scored_subscribers.sql").read_text()
-        text = text.replace("{{scored_subscribers}}", shared.strip())
+    for part in ("parsed_requests", "score_rows"):
+        marker = "{{" + part + "}}"
+        if marker in text:
+            shared = resources.files("churnscope.plans").joinpath("sql", f"_{part}.sql").read_text()
+            text = text.replace(marker, shared.strip())
     return text

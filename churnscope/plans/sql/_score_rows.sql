@@ -3,7 +3,7 @@ prep AS (SELECT DISTINCT p.step, p.column_name, p.level, p.position, p.center, p
          FROM feature_prep p JOIN m USING (model_id)),
 nodes AS (SELECT DISTINCT n.tree_id, n.node_id, n.feature, n.threshold, n.yes_node, n.no_node,
                  n.missing_node, n.leaf FROM tree_nodes n JOIN m USING (model_id)),
-c AS (SELECT row_number() OVER () AS rid, * FROM subscribers),
+c AS (SELECT row_number() OVER () AS rid, * FROM src),
 cat AS (
   SELECT rid, 'Partner' AS column_name, Partner AS v FROM c
   UNION ALL SELECT rid, 'Dependents', Dependents FROM c
@@ -50,11 +50,8 @@ walk AS (
 probs AS (SELECT c.*, 1.0 / (1.0 + exp(-((SELECT base_margin FROM m) + coalesce(walk.leaves, 0.0)))) AS p
           FROM c LEFT JOIN walk USING (rid)),
 scored AS (
-  SELECT rid, id, CAST(CASE WHEN p >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS Prediction,
+  SELECT *, CAST(CASE WHEN p >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS Prediction,
          CASE WHEN p >= 0.5 THEN 'Yes' ELSE 'No' END AS Churn_Label,
          round_even(p, 4) AS Churn_Probability,
-         CASE WHEN p >= 0.8 THEN 'High' WHEN p >= 0.5 THEN 'Medium' ELSE 'Low' END AS Risk_Level,
-         p, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService, MultipleLines,
-         InternetService, OnlineSecurity, OnlineBackup, DeviceProtection, TechSupport, StreamingTV,
-         StreamingMovies, Contract, PaperlessBilling, PaymentMethod, MonthlyCharges, TotalCharges, Churn
+         CASE WHEN p >= 0.8 THEN 'High' WHEN p >= 0.5 THEN 'Medium' ELSE 'Low' END AS Risk_Level
   FROM probs)

@@ -1,4 +1,5 @@
-WITH {{scored_subscribers}},
+WITH src AS (SELECT * FROM subscribers),
+{{score_rows}},
 l AS (SELECT p, Prediction, Churn = 'Yes' AS y FROM scored WHERE Churn IN ('Yes', 'No')),
 per AS (SELECT p, count(*) FILTER (WHERE y) AS pos, count(*) FILTER (WHERE NOT y) AS neg FROM l GROUP BY p),
 cum AS (SELECT p, pos, neg, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM per),

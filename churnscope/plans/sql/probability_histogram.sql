@@ -1,4 +1,5 @@
-WITH {{scored_subscribers}},
+WITH src AS (SELECT * FROM subscribers),
+{{score_rows}},
 b AS (SELECT min(Churn_Probability) AS lo, max(Churn_Probability) AS hi FROM scored),
 r AS (SELECT s.Churn_Probability AS x, s.Churn_Label, b.lo, b.hi, (b.hi - b.lo) / 40.0 AS w,
              CAST(floor((s.Churn_Probability - b.lo) / ((b.hi - b.lo) / 40.0)) AS INTEGER) AS raw

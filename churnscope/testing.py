@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -25,6 +26,13 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits: int):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            v = json.loads(v)
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
