@@ -166,11 +166,11 @@ def round_probability(p: Column, decimals: int = 4) -> Column:
     return F.bround(p, decimals)
 
 
-def score_batch(df: DataFrame, model: ScoringModel, key: str | None = "id") -> DataFrame:
-    """Key, Prediction, Churn_Label, rounded Churn_Probability, Risk_Level and the 19 features as given."""
+def score_batch(df: DataFrame, model: ScoringModel, key: str | list[str] | None = "id") -> DataFrame:
+    """Key(s), Prediction, Churn_Label, rounded Churn_Probability, Risk_Level and the 19 features as given."""
     scored = with_probability(df, model)
     p = F.col("_p")
-    keys = [F.col(key)] if key else []
+    keys = [F.col(k) for k in ([key] if isinstance(key, str) else (key or []))]
     return scored.select(*keys, churn_flag(p).alias("Prediction"), churn_label(p).alias("Churn_Label"),
                          round_probability(p).alias("Churn_Probability"), risk_level(p).alias("Risk_Level"),
                          *[F.col(f) for f in FEATURES])
