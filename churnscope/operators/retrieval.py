@@ -10,6 +10,7 @@ compares each query only with the entries of its nearest cells (an equi-join on
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -170,11 +171,16 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str =
 
 
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str = "question_id",
-                    cells: int | None = None, probes: int | None = None, seed: int = 42) -> DataFrame:
-    """Approximate k nearest entries: k-means cells over the corpus, probing the nearest cells.
-
-    Candidates come from an equi-join on cell id; their distances are exact.  More probes
-    raise recall; probing every cell is exact search.
+                    cells: int | None = None, probes: int | None = None, seed: int = 42,
+                    refine: bool = True) -> DataFrame:
+    """k nearest entries through k-means cells (an inverted-file index) instead of a full scan.
+
+    Each query first probes its ``probes`` nearest cells (an equi-join on cell id).  With
+    ``refine``, every further cell whose lower bound ``(|q - center| - radius)^2`` is within
+    the query's current k-th distance is probed as well, so the answer is the exact one
+    while distant cells are never compared; without it the first probe is the answer.
+    Candidate distances are always exact.  Only the centers and radii (one row per cell)
+    reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -186,24 +192,38 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key
         return queries.sparkSession.createDataFrame(
             [], f"{query_key} long, rank int, entry_id string, distance double")
     cells = cells or max(1, int(round(n ** 0.5)))
-    probes = probes or max(2, cells // 4)
+    probes = probes or max(2, math.ceil(cells * 0.25))
     model = KMeans(k=min(cells, n), seed=seed, maxIter=20, featuresCol="v", predictionCol="cell") \
         .fit(c.select(array_to_vector("embedding").alias("v")))
     centers = model.clusterCenters()
     centers_col = F.array(*[F.array(*[F.lit(float(x)) for x in ctr]) for ctr in centers])
     assigned = model.transform(c.select("entry_id", "embedding", array_to_vector("embedding").alias("v"))) \
-        .select("entry_id", "embedding", "cell")
-    # Each query probes its nearest cells (the centers are a bounded literal array).
-    dists = F.transform(F.sequence(F.lit(0), F.lit(len(centers) - 1)), lambda i: F.struct(
-        squared_distance(F.col("embedding"), F.get(centers_col, i)).alias("d"), i.alias("cell")))
-    probed = q.select("qid", F.col("embedding").alias("q_emb"),
-                      F.explode(F.slice(F.array_sort(dists), 1, probes)).alias("p")) \
-        .select("qid", "q_emb", F.col("p.cell").alias("cell"))
-    pairs = probed.join(assigned, "cell").select(
-        "qid", "entry_id", squared_distance(F.col("q_emb"), F.col("embedding")).alias("distance"))
-    w = Window.partitionBy("qid").orderBy("distance", "entry_id")
-    top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select(F.col("qid").alias(query_key), F.col("rank").cast("int"), "entry_id", "distance")
+        .select("entry_id", "embedding", F.col("cell").cast("int").alias("cell"))
+    radius = {r["cell"]: r["r"] for r in assigned.groupBy("cell").agg(F.max(F.sqrt(squared_distance(
+        F.col("embedding"), F.get(centers_col, F.col("cell"))))).alias("r")).collect()}
+    radii_col = F.array(*[F.lit(float(radius.get(i, 0.0))) for i in range(len(centers))])
+    center_d = F.transform(F.sequence(F.lit(0), F.lit(len(centers) - 1)), lambda i: F.struct(
+        F.sqrt(squared_distance(F.col("embedding"), F.get(centers_col, i))).alias("d"), i.alias("cell")))
+    staged = q.select("qid", F.col("embedding").alias("q_emb"), F.array_sort(center_d).alias("cd"))
+
+    def top(probe_lists: DataFrame) -> DataFrame:
+        pairs = probe_lists.select("qid", "q_emb", F.explode("cells").alias("cell")).join(assigned, "cell") \
+            .select("qid", "entry_id", squared_distance(F.col("q_emb"), F.col("embedding")).alias("distance"))
+        w = Window.partitionBy("qid").orderBy("distance", "entry_id")
+        return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    first = staged.select("qid", "q_emb", "cd", F.transform(F.slice("cd", 1, probes), lambda x: x["cell"])
+                          .alias("cells"))
+    best = top(first)
+    if refine:
+        kth = best.groupBy("qid").agg(F.max("distance").alias("kth"), F.count(F.lit(1)).alias("m"))
+        bound = first.join(kth, "qid", "left").select(
+            "qid", "q_emb", "cells", F.when(F.col("m") >= k, F.col("kth")).alias("kth"), "cd")
+        more = F.transform(F.filter("cd", lambda x: F.col("kth").isNull() | (
+            F.pow(F.greatest(x["d"] - F.get(radii_col, x["cell"]), F.lit(0.0)), 2) <= F.col("kth"))),
+            lambda x: x["cell"])
+        best = top(bound.select("qid", "q_emb", F.array_union("cells", more).alias("cells")))
+    return best.select(F.col("qid").alias(query_key), F.col("rank").cast("int"), "entry_id", "distance")
 
 
 # Functions of this module run inside executor tasks; ship them by value so executors

@@ -20,18 +20,28 @@ OUTCOME_SCHEMA = ("request_id bigint, received_at timestamp, client string, stat
                   "churn_probability double, risk_level string, error_fields array<string>, body string")
 
 
-def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, base_dir: str, feed_dir: str | None = None,
+          feed_glob: str | None = FEED_FILE) -> DataFrame:
+    """The request feed: by default the ``score_requests`` table file in ``base_dir``."""
+    if feed_dir:
+        return read_request_stream(spark, feed_dir, feed_glob)
     return read_request_stream(spark, base_dir, FEED_FILE)
 
 
-def _outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return request_outcomes(_feed(spark, base_dir), load_active_model(spark, base_dir))
+def _outcomes(spark: SparkSession, base_dir: str, feed_dir: str | None = None,
+              feed_glob: str | None = FEED_FILE) -> DataFrame:
+    return request_outcomes(_feed(spark, base_dir, feed_dir, feed_glob), load_active_model(spark, base_dir))
 
 
-def score_request_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """Scored requests and rejected requests (with the fields at fault), via two exactly-once sinks."""
-    work = work or work_path(spark, "score_request_stream", base_dir)
-    outcomes = _outcomes(spark, base_dir)
+def score_request_stream(spark: SparkSession, base_dir: str, work: str | None = None,
+                         feed_dir: str | None = None, feed_glob: str | None = None) -> DataFrame:
+    """Scored requests and rejected requests (with the fields at fault), via two exactly-once sinks.
+
+    The model comes from ``base_dir``; the feed is ``feed_dir`` (every Parquet file, or
+    those matching ``feed_glob``) when given, else the stored ``score_requests`` table.
+    """
+    work = work or work_path(spark, "score_request_stream", feed_dir or base_dir)
+    outcomes = _outcomes(spark, base_dir, feed_dir, feed_glob)
     run_to_files(outcomes.where(F.col("status") == "scored").drop("body"),
                  f"{work}/scored", f"{work}/_checkpoints/scored")
     run_to_files(outcomes.where(F.col("status") == "rejected"),
