@@ -50,11 +50,11 @@ def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, whether it is too long for a sequence, and how much of it fits."""
-    docs = token_counts.with_prefix_counts(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_path(BYTE_MODEL))
+    docs = token_counts.with_prefix_counts(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_path(BYTE_MODEL),
+                                           budget=SEQUENCE_TOKENS)
     tokens = token_counts.token_count()
     return docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), tokens.alias("n_tokens"),
-                       (tokens > SEQUENCE_TOKENS).alias("over_limit"),
-                       token_counts.fitting_characters(SEQUENCE_TOKENS).alias("fitting_chars"))
+                       (tokens > SEQUENCE_TOKENS).alias("over_limit"), "fitting_chars")
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:

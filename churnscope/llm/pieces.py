@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -63,6 +64,12 @@ class ChunkEncoder:
         return self.processor.decode(ids.tolist())
 
 
+@lru_cache(1)
+def _worker_encoder(model: bytes) -> ChunkEncoder:
+    """The encoder of this Python worker, whose table serves all tasks that run there."""
+    return ChunkEncoder(model)
+
+
 def encode_decode(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Adds ``token_ids`` (array of int, no begin or end ids) and ``decoded_text``.
 
@@ -75,7 +82,7 @@ def encode_decode(docs: DataFrame, model_path: str, text: str = "text") -> DataF
 
     @F.arrow_udf(_RESULT)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(model)
+        encoder = _worker_encoder(model)
         for batch in batches:
             ids, decoded = [], []
             for value in batch:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -121,19 +122,19 @@ class PrefixCounter:
             result[word] = kept[ends].tobytes()
         return result
 
-    def learn(self, words: set[str]) -> None:
-        """Puts the counts of words into the table, where they are not there yet."""
+    def _known(self, words: set[str]) -> dict[str, bytes]:
+        """The counts of distinct words, from the table where they are there already."""
         listed = list(words)
-        missing = [w for w, counts in zip(listed, self.table.look_up(listed)) if counts is None]
-        self.table.add(self.count_words(missing))
+        known = dict(zip(listed, self.table.look_up(listed)))
+        fresh = self.count_words([w for w, counts in known.items() if counts is None])
+        self.table.add(fresh)
+        known.update(fresh)
+        return known
 
-    def _ordinary(self, text: str, words: list[str] | None = None) -> np.ndarray:
+    def _ordinary(self, text: str, words: list[str] | None = None, known: dict[str, bytes] | None = None) -> np.ndarray:
         words = self.words.findall(text) if words is None else words
-        found = self.table.look_up(words)
-        if None in found:
-            fresh = self.count_words(list({w for w, counts in zip(words, found) if counts is None}))
-            self.table.add(fresh)
-            found = [fresh[w] if counts is None else counts for w, counts in zip(words, found)]
+        known = self._known(set(words)) if known is None else known
+        found = map(known.__getitem__, words)
         counts = np.frombuffer(b"".join(found), "<i4")
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         totals = counts[np.cumsum(lengths) - 1] if words else counts
@@ -148,8 +149,8 @@ class PrefixCounter:
     def batch(self, texts: list[str]) -> list[np.ndarray]:
         """The counts of several texts, whose new words are counted together."""
         words = [None if self.find_special.search(t) else self.words.findall(t) for t in texts]
-        self.learn({w for found in words if found for w in found})
-        return [self.prefixes(t) if found is None else self._ordinary(t, found) for t, found in zip(texts, words)]
+        known = self._known(set().union(*filter(None, words)))
+        return [self.prefixes(t) if found is None else self._ordinary(t, found, known) for t, found in zip(texts, words)]
 
     def prefixes(self, text: str) -> np.ndarray:
         """Element i is the number of tokens of the text's first i + 1 characters."""
@@ -165,25 +166,35 @@ class PrefixCounter:
         return np.concatenate(parts).astype("<i4")
 
 
-def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """Adds ``prefix_tokens``: element i is the exact token count of the first i characters.
+@lru_cache(1)
+def _worker_counter(definition: str) -> PrefixCounter:
+    """The counter of this Python worker, whose table serves all tasks that run there."""
+    return PrefixCounter(definition)
+
+
+def with_prefix_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", budget: int = 1024) -> DataFrame:
+    """Adds ``prefix_tokens``, whose element i is the exact token count of the first i characters,
+    and ``fitting_chars``, the length of the longest prefix of at most ``budget`` tokens.
 
     Characters are code points and elements count from 1, as in SQL.  Special strings inside
     a text count as one token, which is the library's default.  The array of a null or empty
-    text is empty; an existing column of that name is replaced and all others are kept.
+    text is empty.  Columns already named like the two are replaced and all others are kept.
     """
     definition = Path(tokenizer_path).read_text()
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<counts: array<int>, fitting: long>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(definition)
+        counter = _worker_counter(definition)
         for batch in batches:
             counts = [one for start in range(0, len(batch), TEXTS_TOGETHER)
                       for one in counter.batch([t or "" for t in batch[start:start + TEXTS_TOGETHER].to_pylist()])]
             ends = np.cumsum([0, *map(len, counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *counts])))
+            fitting = [int(fits[-1]) + 1 if len(fits := np.flatnonzero(c <= budget)) else 0 for c in counts]
+            stored = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *counts])))
+            yield pa.StructArray.from_arrays([stored, pa.array(fitting, pa.int64())], ["counts", "fitting"])
 
-    return docs.withColumn("prefix_tokens", run(F.col(text)))
+    return (docs.withColumn("_counted", run(F.col(text)))
+            .withColumns({"prefix_tokens": F.col("_counted.counts"), "fitting_chars": F.col("_counted.fitting")}).drop("_counted"))
 
 
 def token_count(prefix_tokens: str | Column = "prefix_tokens") -> Column:

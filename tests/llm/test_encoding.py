@@ -47,8 +47,8 @@ def test_counts_hold_at_every_prefix(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
-    rows = (token_counts.with_prefix_counts(frame(spark, texts), path)
-            .select("doc_id", "prefix_tokens", token_counts.token_count().alias("n"),
+    rows = (token_counts.with_prefix_counts(frame(spark, texts), path, budget=3)
+            .select("doc_id", "prefix_tokens", "fitting_chars", token_counts.token_count().alias("n"),
                     token_counts.fitting_characters(3).alias("fitting")).collect())
     for row in rows:
         text = texts[row.doc_id] or ""
@@ -57,7 +57,7 @@ def test_counts_hold_at_every_prefix(spark, texts):
         if len(text) < 100:
             counts = [count(text[:i + 1]) for i in range(len(text))]
             assert row.prefix_tokens == counts
-            assert row.fitting == max([i + 1 for i, n in enumerate(counts) if n <= 3], default=0)
+            assert row.fitting == row.fitting_chars == max([i + 1 for i, n in enumerate(counts) if n <= 3], default=0)
 
 
 def test_empty_table(spark):
