@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from churnscope.llm.storing import join_narrow
+from churnscope.llm.storing import join_narrow, stored
 
 #: Characters that hardly occur in prose.
 SYMBOLS = "#*$%&|<>"
@@ -76,16 +76,17 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
         F.struct(F.col(language).alias("v")).alias("_lang"), F.struct(F.col(source).alias("v")).alias("_source"),
         *[F.expr(e).alias(m) for m, (_, e) in MEASURES.items()])
     sketches = [F.percentile_approx(m, [0.5, 0.75], SKETCH_ACCURACY).alias(m) for m in MEASURES]
-    levels = keys.rollup("_lang", "_source").agg(F.count("*").alias("n"), *sketches)
+    levels = stored(keys.rollup("_lang", "_source").agg(F.count("*").alias("n"), *sketches))
     limits = levels.select("_lang", "_source", "n", F.struct(*[
         (F.col(m)[0] + F.greatest(F.lit(least), SPREADS * (F.col(m)[1] - F.col(m)[0]))).alias(m)
         for m, (least, _) in MEASURES.items()]).alias("limits"))
     own = limits.where("_source is not null")
     wider = limits.where("_source is null and _lang is not null").select("_lang", F.col("n").alias("n_lang"), F.col("limits").alias("of_lang"))
-    widest = limits.where("_lang is null").select(F.col("limits").alias("of_all"), F.lit(1).alias("one"))
-    return (own.join(wider, "_lang").withColumn("one", F.lit(1)).join(F.broadcast(widest), "one")
-            .select("_lang", "_source", F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("limits"))
-                    .when(F.col("n_lang") >= LEAST_DOCUMENTS, F.col("of_lang")).otherwise(F.col("of_all")).alias("_limits")))
+    widest = limits.where("_lang is null").first()  # one row of a few numbers
+    of_all = F.struct(*[F.lit(widest["limits"][m] if widest else None).cast("double").alias(m) for m in MEASURES])
+    return own.join(wider, "_lang").select(
+        "_lang", "_source", F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("limits"))
+        .when(F.col("n_lang") >= LEAST_DOCUMENTS, F.col("of_lang")).otherwise(of_all).alias("_limits"))
 
 
 def judge(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
