@@ -49,7 +49,7 @@ def test_chunk_counts(spark):
 
 def test_chunk_rejects_overlap_not_below_size():
     with pytest.raises(ValueError):
-        R.window_starts(F.col("x"), 100, 100)
+        R.kept_windows(F.col("x"), 100, 100)
 
 
 def test_describe_column_small(spark):
