@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from churnscope.functions.buckets import bin_edges, equal_width_bin, tenure_bucket
 from churnscope.functions.labels import SENIOR_NAMES, is_churned, recode
 
-PIVOT_LIMIT = 10_000
 
 
 def _c(name: str) -> Column:
@@ -170,26 +169,17 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None, decimals
 def crosstab_normalized(df: DataFrame, row: str, col: str = "Churn") -> DataFrame:
     """Row-normalised contingency table in long form; absent pairs are 0.
 
-    The column levels become pivot columns; their number is checked against PIVOT_LIMIT
-    before the pivot so the level list held by the driver is bounded.
+    Counts are joined to all pairs of levels, so levels may have any name and number.
     """
-    base = df.where(_c(row).isNotNull() & _c(col).isNotNull()).select(
-        _c(row).cast("string").alias("row_value"), _c(col).cast("string").alias("col_value"))
-    levels = [r[0] for r in base.select("col_value").distinct().limit(PIVOT_LIMIT + 1).collect()]
-    if len(levels) > PIVOT_LIMIT:
-        raise ValueError(f"{col!r} has more than {PIVOT_LIMIT} levels; a cross-tab is not meaningful")
-    levels.sort()
-    if not levels:
-        return base.sparkSession.createDataFrame(
-            [], "row_value string, col_value string, n bigint, share double")
-    wide = base.groupBy("row_value").pivot("col_value", levels).count()
-    names = [f"c{i}" for i in range(len(levels))]
-    wide = wide.select("row_value", *[F.coalesce(_c(v), F.lit(0)).cast("bigint").alias(n)
-                                      for v, n in zip(levels, names)])
-    row_total = sum((F.col(n) for n in names), F.lit(0))
-    return wide.select("row_value", F.inline(F.array(*[
-        F.struct(F.lit(v).alias("col_value"), F.col(n).alias("n"), (F.col(n) / row_total).alias("share"))
-        for v, n in zip(levels, names)])))
+    counts = (df.where(_c(row).isNotNull() & _c(col).isNotNull())
+              .groupBy(_c(row).cast("string").alias("row_value"), _c(col).cast("string").alias("col_value"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    levels = counts.agg(F.collect_set("col_value")).scalar()
+    pairs = (counts.groupBy("row_value").agg(F.sum("n").alias("_total"))
+             .select("row_value", "_total", F.explode(levels).alias("col_value")))
+    n = F.coalesce(F.col("n"), F.lit(0))
+    return pairs.join(counts, ["row_value", "col_value"], "left").select(
+        "row_value", "col_value", n.alias("n"), (n / F.col("_total")).alias("share"))
 
 
 def mean_by(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -297,12 +287,13 @@ def churn_by_tenure_bucket(df: DataFrame, tenure: str = "tenure", label: str = "
 
 
 def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
-    """Exactly min(n, N) rows without replacement, every row equally likely, repeatable.
+    """Exactly min(n, N) rows without replacement, the same for a seed however the rows are partitioned.
 
-    Each row draws a seeded uniform key; the n smallest keys win (a top-k, so only n rows
-    per partition are kept before the final merge).
+    Rows are ranked by a hash of the seed and their content, and the n smallest win (a
+    top-k, so only n rows per partition are kept before the final merge).
     """
-    return df.withColumn("_key", F.rand(seed)).orderBy("_key").limit(n).drop("_key")
+    ranked = df.withColumn("_key", F.xxhash64(F.lit(seed), *[_c(c) for c in df.columns]))
+    return ranked.orderBy("_key", *[_c(c) for c in df.columns]).limit(n).drop("_key")
 
 
 def segment_kpis(df: DataFrame, label: str = "Churn") -> DataFrame:

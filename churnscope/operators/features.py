@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from churnscope.functions.buckets import tenure_bucket
 from churnscope.schema import ENCODED_CATEGORICALS, TENURE_BUCKET
 
-# Upper bound on parameter rows read into the driver for one preprocessor.
-MAX_PREP_ROWS = 100_000
 LOG_COLUMNS = ("TotalCharges",)
 SCALE_COLUMNS = ("MonthlyCharges", "TotalCharges")
 
@@ -72,9 +70,7 @@ def preprocessor_from_rows(rows) -> Preprocessor:
 
 def preprocessor_from_table(prep_df: DataFrame) -> Preprocessor:
     rows = prep_df.select("step", "column_name", "level", "position", "center", "scale") \
-        .distinct().limit(MAX_PREP_ROWS + 1).collect()
-    if len(rows) > MAX_PREP_ROWS:
-        raise ValueError(f"preprocessor has more than {MAX_PREP_ROWS} rows")
+        .distinct().collect()
     return preprocessor_from_rows([r.asDict() for r in rows])
 
 

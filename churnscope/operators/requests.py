@@ -56,7 +56,11 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
 
     Rejected rows carry null features; ``body`` is kept unchanged.
     """
-    v = F.try_parse_json(F.col(body))
+    # The parser stops at the end of the first value, so the body is read as the first of exactly
+    # two elements: text after the object then fails.
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"end"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
     is_object = v.isNotNull() & F.col(body).rlike(r"^\s*\{")
     typed = {name: _typed(F.col("_v"), name) for name in FEATURES}
     failures = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, (_, ok) in typed.items()]))

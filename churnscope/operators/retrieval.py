@@ -33,18 +33,16 @@ def normalize_newlines(text: Column) -> Column:
     return F.regexp_replace(text, "\r\n", "\n")
 
 
-def window_starts(text: Column, chunk_size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
+def kept_windows(text: Column, chunk_size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
+    """Array of (start, text) windows of a document that hold a non-whitespace character.
+
+    One pass over the text: each match looks ahead for its window and moves on by one step.
+    """
     if overlap >= chunk_size:
         raise ValueError("overlap must be smaller than chunk_size")
     step = chunk_size - overlap
-    n = F.length(text)
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
-
-
-def kept_windows(text: Column, chunk_size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
-    """Array of (start, text) windows of a document that hold a non-whitespace character."""
-    windows = F.transform(window_starts(text, chunk_size, overlap), lambda s: F.struct(
-        s.cast("long").alias("start"), F.substring(text, s + 1, chunk_size).alias("text")))
+    found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{chunk_size}}})).{{1,{step}}}"), F.lit(1))
+    windows = F.transform(found, lambda w, i: F.struct((i.cast("long") * step).alias("start"), w.alias("text")))
     return F.filter(windows, lambda w: w["text"].rlike(NON_BLANK))
 
 

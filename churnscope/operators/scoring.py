@@ -3,9 +3,8 @@
 The ensemble (``tree_nodes`` layout) is compiled into one column expression per tree:
 nested CASE WHEN on the encoded features, summed with the base margin and passed
 through a sigmoid.  Scoring is therefore a narrow projection over the input - no join,
-no shuffle, no Python - and runs inside whole-stage codegen.  The model's node count is
-checked before it is read, so what the driver holds is bounded by the model, never by
-the data.
+no shuffle, no Python - and runs inside whole-stage codegen.  What the driver holds is the
+model, never the data.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from churnscope.operators.features import (Preprocessor, encoded_features, prepr
                                            preprocessor_from_table)
 from churnscope.schema import FEATURES
 
-MAX_TREE_NODES = 500_000
 # Trees summed per intermediate column; keeps each generated expression small.
 TREES_PER_CHUNK = 10
 
@@ -66,9 +64,9 @@ def ensemble_from_rows(rows, base_margin: float | None = None) -> TreeEnsemble:
 
 
 def _tree_expr(nodes: dict[int, Node], feats: dict[str, Column], node_id: int = 0,
-               depth: int = 0) -> Column:
-    if depth > 64:
-        raise ValueError("tree deeper than 64 levels or cyclic")
+               above: frozenset[int] = frozenset()) -> Column:
+    if node_id in above:
+        raise ValueError(f"node {node_id} of a tree leads back to itself")
     if node_id is None or node_id not in nodes:
         # A broken pointer reaches no leaf: the tree adds nothing for this row.
         return F.lit(0.0)
@@ -80,13 +78,14 @@ def _tree_expr(nodes: dict[int, Node], feats: dict[str, Column], node_id: int =
     # A null threshold makes the comparison null, so a present value takes the "no" branch.
     t = F.lit(float(nd.threshold)) if nd.threshold is not None else F.lit(None).cast("double")
     x = feats[nd.feature]
-    yes = _tree_expr(nodes, feats, nd.yes, depth + 1)
-    no = _tree_expr(nodes, feats, nd.no, depth + 1)
+    above = above | {node_id}
+    yes = _tree_expr(nodes, feats, nd.yes, above)
+    no = _tree_expr(nodes, feats, nd.no, above)
     if nd.missing == nd.yes:
         return F.when(x.isNull() | (x < t), yes).otherwise(no)
     if nd.missing == nd.no:
         return F.when(x.isNotNull() & (x < t), yes).otherwise(no)
-    missing = _tree_expr(nodes, feats, nd.missing, depth + 1)
+    missing = _tree_expr(nodes, feats, nd.missing, above)
     return F.when(x.isNull(), missing).when(x < t, yes).otherwise(no)
 
 
@@ -123,9 +122,7 @@ def model_from_tables(versions: DataFrame, prep: DataFrame, nodes: DataFrame,
     p = preprocessor_from_table(prep.where(F.col("model_id") == mid))
     mine = nodes.where(F.col("model_id") == mid).select(
         "tree_id", "node_id", "feature", "threshold", "yes_node", "no_node", "missing_node", "leaf").distinct()
-    rows = mine.limit(MAX_TREE_NODES + 1).collect()
-    if len(rows) > MAX_TREE_NODES:
-        raise ValueError(f"ensemble has more than {MAX_TREE_NODES} nodes")
+    rows = mine.collect()
     return ScoringModel(mid, p, ensemble_from_rows([r.asDict() for r in rows], base_margin=base))
 
 
@@ -148,9 +145,8 @@ def with_probability(df: DataFrame, model: ScoringModel, out: str = "_p",
     feats = encoded_features(model.prep, df_col)
     used = sorted({nd.feature for nodes in model.ensemble.trees.values() for nd in nodes.values()
                    if nd.feature is not None})
-    # A feature named by a tree but produced by no preprocessing row has no value: the
-    # tree follows its missing branch, as it does for a null feature.
-    feats = {**{u: F.lit(None).cast("double") for u in used if u not in feats}, **feats}
+    # A level that no preprocessing row names is one that no customer has: its position is 0.
+    feats = {**{u: F.lit(0.0) for u in used if u not in feats}, **feats}
     fcols = {name: f"_f{i}_{out}" for i, name in enumerate(used)}
     with_feats = df.select("*", *[feats[name].alias(c) for name, c in fcols.items()])
     parts = margin_columns(model.ensemble, {name: F.col(c) for name, c in fcols.items()})

@@ -117,10 +117,11 @@ def crosstab_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
 def crosstab_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-tab of internet service against churn as nested percent maps in one JSON document."""
     ct = crosstab_normalized(spark, base_dir)
-    inner = ct.groupBy("row_value").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
-        F.col("col_value"), percent_text(F.col("share") * 100.0))))).alias("m"))
-    outer = inner.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("row_value", "m"))))
-                      .alias("results"))
+    # Maps have no order, so pairs are sorted first and turned into maps afterwards.
+    inner = ct.groupBy("row_value").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("col_value"), percent_text(F.col("share") * 100.0)))).alias("m"))
+    outer = inner.agg(F.array_sort(F.collect_list(F.struct("row_value", "m"))).alias("g")).select(
+        F.map_from_entries(F.transform("g", lambda e: F.struct(e["row_value"], F.map_from_entries(e["m"])))).alias("results"))
     doc = F.struct(F.lit("Cross-tab: InternetService vs Churn").alias("analysis"),
                    F.coalesce(F.col("results"), F.create_map().cast("map<string,map<string,string>>"))
                    .alias("results"))
@@ -165,5 +166,4 @@ def churn_by_tenure_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scatter_sample(spark: SparkSession, base_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    df = customers(spark, base_dir).select("tenure", "MonthlyCharges", "Churn")
-    return A.sample_rows(df, n, seed)
+    return A.sample_rows(customers(spark, base_dir), n, seed).select("tenure", "MonthlyCharges", "Churn")

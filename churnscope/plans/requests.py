@@ -79,6 +79,11 @@ def check_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return domain_report(read_table(spark, base_dir, "subscribers"))
 
 
+def clean_subscribers_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer row that cleaning rejects, with the checks it failed."""
+    return clean_rows(read_table(spark, base_dir, "subscribers"))[1]
+
+
 def clean_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the clean table and the quarantine (with failed checks); returns the clean table."""
     clean, quarantine = clean_rows(read_table(spark, base_dir, "subscribers"))

@@ -113,8 +113,8 @@ def build_knowledge_index(spark: SparkSession, base_dir: str, index_root: str |
     """
     index_root = index_root or work_path(spark, "knowledge_index", base_dir)
     existing = _committed_index(spark, index_root)
-    if existing:
-        return spark.read.parquet(existing)
+    if existing and not (index := spark.read.parquet(existing)).isEmpty():
+        return index
     corpus = R.embed_texts(union_corpus(spark, base_dir))
     target = f"{index_root}/v-{uuid.uuid4().hex[:12]}"
     corpus.write.mode("errorifexists").parquet(target)

@@ -41,7 +41,7 @@ walk AS (
     SELECT c.rid, t.tree_id, 0 FROM c, (SELECT DISTINCT tree_id FROM nodes) t
     UNION ALL
     SELECT w.rid, w.tree_id,
-           CASE WHEN f.x IS NULL THEN n.missing_node WHEN f.x < n.threshold THEN n.yes_node ELSE n.no_node END
+           CASE WHEN f.rid IS NOT NULL AND f.x IS NULL THEN n.missing_node WHEN coalesce(f.x, 0.0) < n.threshold THEN n.yes_node ELSE n.no_node END
     FROM w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
     LEFT JOIN feat f ON f.rid = w.rid AND f.name = n.feature
     WHERE n.feature IS NOT NULL)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from churnscope.operators.scoring import load_active_model
 from churnscope.plans.requests import request_outcomes
 from churnscope.session import work_path
-from churnscope.streaming.requests import (current_view, read_files, read_request_stream, run_to_files,
+from churnscope.sources.tables import table_path
+from churnscope.streaming.requests import (current_view, is_folder, read_files, read_request_stream, run_to_files,
                                            run_upserts)
 
 FEED_FILE = "score_requests.parquet"
@@ -22,10 +23,11 @@ OUTCOME_SCHEMA = ("request_id bigint, received_at timestamp, client string, stat
 
 def _feed(spark: SparkSession, base_dir: str, feed_dir: str | None = None,
           feed_glob: str | None = FEED_FILE) -> DataFrame:
-    """The request feed: by default the ``score_requests`` table file in ``base_dir``."""
+    """The request feed: by default the ``score_requests`` table in ``base_dir``, one file or a folder of them."""
     if feed_dir:
         return read_request_stream(spark, feed_dir, feed_glob)
-    return read_request_stream(spark, base_dir, FEED_FILE)
+    table = table_path(base_dir, "score_requests")
+    return read_request_stream(spark, table) if is_folder(spark, table) else read_request_stream(spark, base_dir, FEED_FILE)
 
 
 def _outcomes(spark: SparkSession, base_dir: str, feed_dir: str | None = None,

@@ -57,24 +57,19 @@ def run_upserts(df: DataFrame, sink: str, checkpoint: str, available_now: bool =
     return query
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
 
 
 def read_files(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """A file sink's committed rows (its metadata log hides partial writes)."""
-    if not _exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink)
+    return spark.read.schema(schema).parquet(sink)
 
 
 def current_view(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """The latest row per key across all appended batches."""
-    if not _exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(sink)
+    rows = spark.read.schema(f"{schema}, _batch bigint").parquet(sink)
     # A key has at most one row per batch, so each window partition is small.
     w = Window.partitionBy(*keys).orderBy(F.desc("_batch"))
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_batch")
