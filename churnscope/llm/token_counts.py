@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from churnscope.llm.chunk_table import TABLE_ENTRIES, ChunkTable
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Texts whose new words are counted together.
-TEXTS_TOGETHER = 500
+TEXTS_TOGETHER = 1000
 
 
 def byte_letters() -> dict[str, int]:
@@ -115,11 +117,10 @@ class PrefixCounter:
                         last.append(token)
                         break
             before = data
-            kept = np.array(counts, "<i4")
+            kept = counts[1:] if len(data) == len(word) else [counts[i] for i in accumulate(len(c.encode()) for c in word)]
             if word in ("'re", "'ve", "'ll"):
-                kept[2] = 2  # a cut within these contractions leaves two words
-            ends = np.cumsum([len(c.encode()) for c in word]) if len(data) > len(word) else slice(1, None)
-            result[word] = kept[ends].tobytes()
+                kept[1] = 2  # a cut within these contractions leaves two words
+            result[word] = pack(f"<{len(kept)}i", *kept)
         return result
 
     def _known(self, words: set[str]) -> dict[str, bytes]:
