@@ -9,10 +9,12 @@ tokens any cut of the text has, and where to cut for a budget, without encoding
 
 from __future__ import annotations
 
+import gc
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from math import inf
 from pathlib import Path
 from struct import pack
 
@@ -25,6 +27,8 @@ from churnscope.llm.chunk_table import TABLE_ENTRIES, ChunkTable
 
 #: How byte-level BPE tokenizers of this family cut a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for texts of ASCII characters only.
+ASCII_WORDS = r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 #: Texts whose new words are counted together.
 TEXTS_TOGETHER = 1000
@@ -37,6 +41,12 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class State(dict):
+    """Leads from the next byte to the next state; ``tokens`` are those that may end here, longest first."""
+
+    __slots__ = ("reached", "tokens")
+
+
 class PrefixCounter:
     """Counts tokens at every prefix, as the tokenizer described by a ``tokenizer.json`` text does."""
 
@@ -51,39 +61,63 @@ class PrefixCounter:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.ranks = {(as_bytes(a), as_bytes(b)): i for i, (a, b) in enumerate(pairs)}
         single = [bytes([b]) for b in range(256)]
-        self.tokens = {*single, *(t for a, b in self.ranks if self._merged(t := a + b) == [t])}
-        #: Whether a string is a token, for all tokens and their endings.
-        self.endings = {t[i:]: t[i:] in self.tokens for t in self.tokens for i in range(len(t))}
+        self.tokens = set(single)
+        #: The merge that makes a token: its rank, the left and the right part.
+        self.made = {b: (-1, b, b) for b in single}
+        for pair, rank in self.ranks.items():
+            # Merges stand in the order of their ranks, so a token's parts are there before it.
+            token = pair[0] + pair[1]
+            if token not in self.made and pair[0] in self.made and pair[1] in self.made and self._stay_apart(*pair, rank):
+                self.made[token] = (rank, *pair)
+                self.tokens.add(token)
+        self.beginnings = {t[:i] for t in self.tokens for i in range(len(t) + 1)}
+        #: Where a word's counting stands, by the longest beginning of a token that its bytes end with.
+        self.states: dict[bytes, State] = {}
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.find_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.words = regex.compile(WORDS)
+        self.ascii_words = re.compile(ASCII_WORDS, re.ASCII)
         self.blank_run = regex.compile(r"\s{2,}(?=\S)")
         self.entries = entries
         self.table = ChunkTable(entries)
         self.adjacent: dict[tuple[bytes, bytes], bool] = {}
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """The tokens of a short string by applying merges in the order of their ranks."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranked = [(self.ranks[p], p) for p in zip(parts, parts[1:]) if p in self.ranks]
-            if not ranked:
-                break
-            best = min(ranked)[1]
-            joined, i = [], 0
-            while i < len(parts):
-                step = 2 if tuple(parts[i:i + 2]) == best else 1
-                joined.append(b"".join(parts[i:i + step]))
-                i += step
-            parts = joined
-        return parts
+    def _stay_apart(self, left: bytes, right: bytes, before: float = inf) -> bool:
+        """Whether no merge of a rank below ``before`` crosses the border between two tokens.
+
+        Goes back through the merges that made both, latest first, and looks at the two parts
+        that met at the border at each time: they merged if that came before what used them up.
+        """
+        left_until = right_until = before
+        while True:
+            rank = self.ranks.get((left, right), inf)
+            if rank < left_until and rank <= right_until:
+                return False
+            left_made, right_made = self.made[left], self.made[right]
+            if left_made[0] < 0 and right_made[0] < 0:
+                return True
+            if left_made[0] > right_made[0]:
+                left_until, left = left_made[0], left_made[2]
+            else:
+                right_until, right = right_made[0], right_made[1]
+
+    def _state(self, reached: bytes) -> State:
+        """The state after these bytes."""
+        while reached not in self.beginnings:
+            reached = reached[1:]
+        state = self.states.get(reached)
+        if state is None:
+            state = self.states[reached] = State()
+            state.reached = reached
+            endings = (reached[i:] for i in range(len(reached)))
+            state.tokens = [(len(t), t) for t in endings if t in self.tokens]
+        return state
 
     def _may_follow(self, left: bytes, right: bytes) -> bool:
-        known = self.adjacent.get((left, right))
-        if known is None:
-            if len(self.adjacent) >= 4 * self.entries:
-                self.adjacent.clear()
-            known = self.adjacent[left, right] = self._merged(left + right) == [left, right]
+        """Whether one token can stand after another, or first in a word if ``left`` is empty."""
+        if len(self.adjacent) >= 4 * self.entries:
+            self.adjacent.clear()
+        known = self.adjacent[left, right] = not left or self._stay_apart(left, right)
         return known
 
     def count_words(self, words: list[str]) -> dict[str, bytes]:
@@ -91,8 +125,8 @@ class PrefixCounter:
 
         Words are taken in order, so that each goes on from the prefix it shares with the one before.
         """
-        result, before, counts, last = {}, b"", [0], [b""]
-        is_token, adjacent = self.endings.get, self.adjacent.get
+        result, before, counts, last, states = {}, b"", [0], [b""], [self._state(b"")]
+        adjacent = self.adjacent.get
         for word in sorted(words):
             data = word.encode()
             shared = 0
@@ -100,29 +134,34 @@ class PrefixCounter:
                 if old != new:
                     break
                 shared += 1
-            del counts[shared + 1:], last[shared + 1:]
+            del counts[shared + 1:], last[shared + 1:], states[shared + 1:]
+            state = states[shared]
             for end in range(shared + 1, len(data) + 1):
-                fitting = []
-                for start in range(end - 1, -1, -1):
-                    token = data[start:end]
-                    whole = is_token(token)
-                    if whole:
-                        fitting.append((start, token))
-                    elif whole is None:
-                        break
-                for start, token in reversed(fitting):
-                    known = not start or adjacent((last[start], token))
-                    if known or known is None and self._may_follow(last[start], token):
-                        counts.append(counts[start] + 1)
-                        last.append(token)
+                byte = data[end - 1]
+                following = state.get(byte)
+                if following is None:
+                    following = state[byte] = self._state(state.reached + data[end - 1:end])
+                state = following
+                for length, token in state.tokens:
+                    left = last[end - length]
+                    known = adjacent((left, token))
+                    if known or known is None and self._may_follow(left, token):
                         break
+                counts.append(counts[end - length] + 1)
+                last.append(token)
+                states.append(state)
             before = data
-            kept = counts[1:] if len(data) == len(word) else [counts[i] for i in accumulate(len(c.encode()) for c in word)]
+            kept = counts[1:]
+            if len(data) > len(word):  # only the counts where no byte that continues a character comes next
+                kept = [count for count, byte in zip(kept, data[1:] + b" ") if byte & 0xC0 != 0x80]
             if word in ("'re", "'ve", "'ll"):
                 kept[1] = 2  # a cut within these contractions leaves two words
             result[word] = pack(f"<{len(kept)}i", *kept)
         return result
 
+    def _cut(self, text: str) -> list[str]:
+        return (self.ascii_words if text.isascii() else self.words).findall(text)
+
     def _known(self, words: set[str]) -> dict[str, bytes]:
         """The counts of distinct words, from the table where they are there already."""
         listed = list(words)
@@ -133,7 +172,7 @@ class PrefixCounter:
         return known
 
     def _ordinary(self, text: str, words: list[str] | None = None, known: dict[str, bytes] | None = None) -> np.ndarray:
-        words = self.words.findall(text) if words is None else words
+        words = self._cut(text) if words is None else words
         known = self._known(set(words)) if known is None else known
         found = map(known.__getitem__, words)
         counts = np.frombuffer(b"".join(found), "<i4")
@@ -149,9 +188,15 @@ class PrefixCounter:
 
     def batch(self, texts: list[str]) -> list[np.ndarray]:
         """The counts of several texts, whose new words are counted together."""
-        words = [None if self.find_special.search(t) else self.words.findall(t) for t in texts]
-        known = self._known(set().union(*filter(None, words)))
-        return [self.prefixes(t) if found is None else self._ordinary(t, found, known) for t, found in zip(texts, words)]
+        collecting = gc.isenabled()
+        gc.disable()  # nothing made here refers to itself, and going through the tables takes a quarter of the time
+        try:
+            words = [None if self.find_special.search(t) else self._cut(t) for t in texts]
+            known = self._known(set().union(*filter(None, words)))
+            return [self.prefixes(t) if found is None else self._ordinary(t, found, known) for t, found in zip(texts, words)]
+        finally:
+            if collecting:
+                gc.enable()
 
     def prefixes(self, text: str) -> np.ndarray:
         """Element i is the number of tokens of the text's first i + 1 characters."""
