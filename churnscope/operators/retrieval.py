@@ -1,16 +1,15 @@
 """Text chunking, corpus assembly, embedding and nearest-neighbour search.
 
 Chunking and rendering are array expressions on each document, so they stay narrow.
-Exact k-nearest-neighbour search never materialises query x entry pairs: queries are
-broadcast in blocks of checked size, every corpus partition keeps only its own k best
-entries per query (vectorised in the task with NumPy), and a per-question top-k merges
-the partial lists.  The approximate search clusters the corpus with MLlib k-means and
-compares each query only with the entries of its nearest cells (an equi-join on cell id).
+Nearest-neighbour search never materialises query x entry pairs: blocks of queries meet
+blocks of entries by their block numbers, each meeting keeps only the k best entries of a
+query (vectorised in the task with NumPy), and a per-query top-k merges the partial lists.
+The approximate search deals both sides into cells around sampled entries first and lets a
+query meet only the entries of its nearest cells, unless it lies far from all of them.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -18,14 +17,14 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from churnscope.functions.vectors import squared_distance
-
 CHUNK_SIZE = 800
 CHUNK_OVERLAP = 150
 # Whitespace as Python's str.isspace sees it: Unicode white space plus the separators 0x1c-0x1f.
 NON_BLANK = r"(?U)[^\s\x{1c}-\x{1f}]"
-# Largest number of query vectors broadcast to the corpus scan at once.
-MAX_QUERY_BLOCK = 4096
+# Vectors that a block of queries or entries holds on average.
+BLOCK_ROWS = 4096
+# Cells of the approximate search: their centers are sent to all tasks, so there are at most this many.
+MOST_CELLS = 1024
 EMBED_DIM = 64
 
 
@@ -81,7 +80,7 @@ def embed_texts(df: DataFrame, text: str = "text", out: str = "embedding", dim:
     return vec.withColumn(out, vector_to_array("_vec", "float32")).drop("_tok", "_tf", "_vec")
 
 
-# ---------------------------------------------------------------- exact search
+# ---------------------------------------------------------------- nearest entries
 
 
 def _merge_topk(best_d, best_e, d, ents, k):
@@ -106,122 +105,116 @@ def _merge_topk(best_d, best_e, d, ents, k):
     return new_d, new_e
 
 
-def _local_topk(queries, k: int, slice_rows: int = 2048):
-    def run(batches):
-        q_ids, q_vecs = queries.value["ids"], queries.value["vecs"]
-        best_d = np.full((len(q_ids), 0), np.inf)
-        best_e = np.empty((len(q_ids), 0), dtype=object)
-        for pdf in batches:
-            if pdf.empty or len(q_ids) == 0:
+def _block_topk(k: int, slice_rows: int = 1024):
+    """The k nearest entries of one block for every query of another."""
+    def run(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        for size, alike in queries.groupby(queries["embedding"].map(len)):
+            fitting = entries[entries["embedding"].map(len) == size]
+            if fitting.empty:
                 continue
-            pdf = pdf[[len(v) == q_vecs.shape[1] for v in pdf["embedding"]]]
-            for lo in range(0, len(pdf), slice_rows):
-                part = pdf.iloc[lo:lo + slice_rows]
-                ents = part["entry_id"].to_numpy(dtype=object)
-                vecs = np.stack([np.asarray(v, dtype=np.float64) for v in part["embedding"]])
+            q_vecs = np.stack(alike["embedding"].to_numpy()).astype(np.float64)
+            best_d, best_e = np.full((len(alike), 0), np.inf), np.empty((len(alike), 0), dtype=object)
+            for lo in range(0, len(fitting), slice_rows):
+                part = fitting.iloc[lo:lo + slice_rows]
+                vecs = np.stack(part["embedding"].to_numpy()).astype(np.float64)
                 # Squared differences summed dimension by dimension, in the order Spark's
                 # array aggregate uses, so distances match the column expression exactly.
-                d = np.zeros((len(q_ids), len(ents)))
-                for j in range(q_vecs.shape[1]):
+                d = np.zeros((len(alike), len(part)))
+                for j in range(size):
                     diff = q_vecs[:, j][:, None] - vecs[:, j][None, :]
                     d += diff * diff
-                best_d, best_e = _merge_topk(best_d, best_e, d, ents, k)
-        rows = [(int(q_ids[r]), str(best_e[r, c]), float(best_d[r, c]))
-                for r in range(best_d.shape[0]) for c in range(best_d.shape[1])]
-        yield pd.DataFrame(rows, columns=["question_id", "entry_id", "distance"])
+                best_d, best_e = _merge_topk(best_d, best_e, d, part["entry_id"].to_numpy(dtype=object), k)
+            parts.append(pd.DataFrame({"qid": np.repeat(alike["qid"].to_numpy(), best_d.shape[1]),
+                                       "entry_id": best_e.ravel(), "distance": best_d.ravel()}))
+        return pd.concat(parts) if parts else pd.DataFrame({"qid": [], "entry_id": [], "distance": []})
     return run
 
 
+def _nearest_in_cells(queries: DataFrame, entries: DataFrame, k: int, query_key: str, block: int) -> DataFrame:
+    """The k nearest entries per query among those that share a cell with it.
+
+    ``queries``: (qid, embedding, cell), one row for each cell a query looks into;
+    ``entries``: (entry_id, embedding, cell).  Large cells are cut into blocks on both sides,
+    so a cell that holds most of the corpus is shared by many tasks.
+    """
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+
+    # One row for each cell, of which there are at most MOST_CELLS.
+    sizes = F.broadcast(blocks(queries, "n_q").join(blocks(entries, "n_e"), "cell"))
+
+    def dealt(df: DataFrame, key: str, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        return df.join(sizes, "cell").select(
+            "cell", key, "embedding", F.pmod(F.xxhash64(key), F.col(n_own)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(n_other) - 1)).alias(other))
+
+    keys = ["cell", "q_block", "e_block"]
+    found = (dealt(queries, "qid", "q_block", "n_q", "e_block", "n_e").groupBy(*keys)
+             .cogroup(dealt(entries, "entry_id", "e_block", "n_e", "q_block", "n_q").groupBy(*keys))
+             .applyInPandas(_block_topk(k), "qid long, entry_id string, distance double"))
+    best = Window.partitionBy("qid").orderBy("distance", "entry_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("qid").alias(query_key), F.col("rank").cast("int"), "entry_id", "distance"))
+
+
+def _with_vectors(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.where(F.col("embedding").isNotNull()).select(F.col(key).alias(name), "embedding")
+
+
 def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str = "question_id",
-             block: int = MAX_QUERY_BLOCK) -> DataFrame:
+             block: int = BLOCK_ROWS) -> DataFrame:
     """Exact k nearest entries per query by squared Euclidean distance (ties by entry_id).
 
     ``queries``: (query_key, embedding); ``corpus``: (entry_id, embedding).  Null
     embeddings are skipped.  Returns query_key, rank (1..k), entry_id, distance.
     """
-    spark = queries.sparkSession
-    q = queries.where(F.col("embedding").isNotNull()).select(F.col(query_key).alias("question_id"), "embedding")
-    c = corpus.where(F.col("embedding").isNotNull()).select("entry_id", "embedding")
-    n_q = q.count()
-    blocks = max(1, -(-n_q // block))
-    parts = []
-    for b in range(blocks):
-        # Each block holds at most ``block`` vectors: that bound is what reaches the driver.
-        rows = q.where(F.pmod(F.xxhash64("question_id"), F.lit(blocks)) == b).collect()
-        if not rows:
-            continue
-        bc = spark.sparkContext.broadcast({
-            "ids": np.array([r["question_id"] for r in rows], dtype=np.int64),
-            "vecs": np.array([np.asarray(r["embedding"], dtype=np.float64) for r in rows])})
-        parts.append(c.mapInPandas(_local_topk(bc, k),
-                                   "question_id long, entry_id string, distance double"))
-    if not parts:
-        return spark.createDataFrame([], f"{query_key} long, rank int, entry_id string, distance double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    w = Window.partitionBy("question_id").orderBy("distance", "entry_id")
-    top = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select(F.col("question_id").alias(query_key), F.col("rank").cast("int"), "entry_id", "distance")
-
-
-# ---------------------------------------------------------- approximate search
+    everywhere = F.lit(0).alias("cell")
+    return _nearest_in_cells(_with_vectors(queries, query_key, "qid").select("*", everywhere),
+                             _with_vectors(corpus, "entry_id", "entry_id").select("*", everywhere), k, query_key, block)
+
+
+def _nearest_cells(centers: np.ndarray, probes: int, within: float = np.inf):
+    """Column function: the centers nearest to a vector, or none if all are further than ``within`` (squared)."""
+    @F.pandas_udf("array<int>")
+    def run(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=object)
+        vecs = np.stack(vectors.to_numpy()).astype(np.float64)
+        far = _squared_distances(vecs, centers)
+        nearest = np.argsort(far, axis=1, kind="stable")[:, :probes].astype(np.int32)
+        return pd.Series([cells if near else cells[:0] for cells, near in zip(nearest, far.min(axis=1) <= within)])
+    return run
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a ** 2).sum(axis=1)[:, None] - 2 * a @ b.T + (b ** 2).sum(axis=1)
 
 
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str = "question_id",
-                    cells: int | None = None, probes: int | None = None, seed: int = 42,
-                    refine: bool = True) -> DataFrame:
-    """k nearest entries through k-means cells (an inverted-file index) instead of a full scan.
-
-    Each query first probes its ``probes`` nearest cells (an equi-join on cell id).  With
-    ``refine``, every further cell whose lower bound ``(|q - center| - radius)^2`` is within
-    the query's current k-th distance is probed as well, so the answer is the exact one
-    while distant cells are never compared; without it the first probe is the answer.
-    Candidate distances are always exact.  Only the centers and radii (one row per cell)
-    reach the driver.
+                    cells: int | None = None, probes: int = 8, block: int = BLOCK_ROWS) -> DataFrame:
+    """k nearest entries, looked for only in the ``probes`` cells nearest to each query.
+
+    Centers are ``cells`` entries taken by a hash of their id (the square root of the corpus
+    size unless given, at most MOST_CELLS), and every entry belongs to the nearest center.
+    A query that is further from all centers than three quarters of them are from their own
+    neighbours lies outside the corpus's topics: its nearest entries may be anywhere, so it is
+    compared with all of them.  Distances are exact; an entry in a cell further away can be
+    missed.  All vectors must have the same length.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    q = queries.where(F.col("embedding").isNotNull()).select(F.col(query_key).alias("qid"), "embedding")
-    c = corpus.where(F.col("embedding").isNotNull()).select("entry_id", "embedding")
-    n = c.count()
-    if n == 0:
-        return queries.sparkSession.createDataFrame(
-            [], f"{query_key} long, rank int, entry_id string, distance double")
-    cells = cells or max(1, int(round(n ** 0.5)))
-    probes = probes or max(2, math.ceil(cells * 0.25))
-    model = KMeans(k=min(cells, n), seed=seed, maxIter=20, featuresCol="v", predictionCol="cell") \
-        .fit(c.select(array_to_vector("embedding").alias("v")))
-    centers = model.clusterCenters()
-    centers_col = F.array(*[F.array(*[F.lit(float(x)) for x in ctr]) for ctr in centers])
-    assigned = model.transform(c.select("entry_id", "embedding", array_to_vector("embedding").alias("v"))) \
-        .select("entry_id", "embedding", F.col("cell").cast("int").alias("cell"))
-    radius = {r["cell"]: r["r"] for r in assigned.groupBy("cell").agg(F.max(F.sqrt(squared_distance(
-        F.col("embedding"), F.get(centers_col, F.col("cell"))))).alias("r")).collect()}
-    radii_col = F.array(*[F.lit(float(radius.get(i, 0.0))) for i in range(len(centers))])
-    center_d = F.transform(F.sequence(F.lit(0), F.lit(len(centers) - 1)), lambda i: F.struct(
-        F.sqrt(squared_distance(F.col("embedding"), F.get(centers_col, i))).alias("d"), i.alias("cell")))
-    staged = q.select("qid", F.col("embedding").alias("q_emb"), F.array_sort(center_d).alias("cd"))
-
-    def top(probe_lists: DataFrame) -> DataFrame:
-        pairs = probe_lists.select("qid", "q_emb", F.explode("cells").alias("cell")).join(assigned, "cell") \
-            .select("qid", "entry_id", squared_distance(F.col("q_emb"), F.col("embedding")).alias("distance"))
-        w = Window.partitionBy("qid").orderBy("distance", "entry_id")
-        return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-    first = staged.select("qid", "q_emb", "cd", F.transform(F.slice("cd", 1, probes), lambda x: x["cell"])
-                          .alias("cells"))
-    best = top(first)
-    if refine:
-        kth = best.groupBy("qid").agg(F.max("distance").alias("kth"), F.count(F.lit(1)).alias("m"))
-        bound = first.join(kth, "qid", "left").select(
-            "qid", "q_emb", "cells", F.when(F.col("m") >= k, F.col("kth")).alias("kth"), "cd")
-        more = F.transform(F.filter("cd", lambda x: F.col("kth").isNull() | (
-            F.pow(F.greatest(x["d"] - F.get(radii_col, x["cell"]), F.lit(0.0)), 2) <= F.col("kth"))),
-            lambda x: x["cell"])
-        best = top(bound.select("qid", "q_emb", F.array_union("cells", more).alias("cells")))
-    return best.select(F.col("qid").alias(query_key), F.col("rank").cast("int"), "entry_id", "distance")
+    q, c = _with_vectors(queries, query_key, "qid"), _with_vectors(corpus, "entry_id", "entry_id")
+    cells = min(cells or round(c.count() ** 0.5), MOST_CELLS)
+    sample = [r["embedding"] for r in c.orderBy(F.xxhash64("entry_id"), "entry_id").limit(cells).collect()]
+    if len(sample) < 2:
+        return knn_join(queries, corpus, k, query_key, block)
+    centers = np.array(sample, dtype=np.float64)
+    apart = _squared_distances(centers, centers)
+    np.fill_diagonal(apart, np.inf)
+    probed = q.withColumn("cells", _nearest_cells(centers, probes, float(np.quantile(apart.min(axis=1), 0.75)))("embedding"))
+    homes = c.select("*", F.explode(_nearest_cells(centers, 1)("embedding")).alias("cell"))
+    near = _nearest_in_cells(probed.select("qid", "embedding", F.explode("cells").alias("cell")), homes, k, query_key, block)
+    outside = probed.where(F.size("cells") == 0).select(F.col("qid").alias(query_key), "embedding")
+    return near.unionByName(knn_join(outside, corpus, k, query_key, block))
 
 
 # Functions of this module run inside executor tasks; ship them by value so executors

@@ -136,7 +136,7 @@ def knn_join(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
 
 
 def approx_knn_join(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
-    """Approximate k nearest entries through k-means cells, for corpora too large to scan per question."""
+    """Approximate k nearest entries from the cells nearest to each question, for corpora too large to scan per question."""
     return R.approx_knn_join(_questions(spark, base_dir).select("question_id", "embedding"),
                              _entries(spark, base_dir).select("entry_id", "embedding"), k)
 

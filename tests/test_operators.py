@@ -175,6 +175,14 @@ def test_knn_matches_brute_force_and_ties(spark):
             assert got[(qid, rank)][1] == pytest.approx(d, abs=1e-9)
 
 
+def test_knn_is_the_same_in_small_blocks(spark):
+    q = _vectors(spark, 12, 5, "question_id")
+    c = _vectors(spark, 60, 6, "i").select(F.col("i").cast("string").alias("entry_id"), "embedding")
+    whole = sorted(R.knn_join(q, c, 3).collect())
+    assert len(whole) == 36
+    assert sorted(R.knn_join(q, c, 3, block=5).collect()) == whole
+
+
 def test_approx_knn_recall_on_stored_vectors(spark, sf001):
     from churnscope.plans import retrieval
 
