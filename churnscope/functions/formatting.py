@@ -25,8 +25,3 @@ def money_text(x: Column, decimals: int) -> Column:
 
 def or_na(text: Column, value: Column, na: str = "n/a") -> Column:
     return F.when(value.isNull(), F.lit(na)).otherwise(text)
-
-
-def decimal_text(x: Column) -> Column:
-    """Shortest text that reads back to the same double, with at least one decimal (74.0)."""
-    return x.cast("string")

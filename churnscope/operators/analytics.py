@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from churnscope.functions.buckets import bin_edges, equal_width_bin, tenure_bucket
 from churnscope.functions.labels import SENIOR_NAMES, is_churned, recode
+from churnscope.operators.numbering import prefix_sums
 
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _c(name: str) -> Column:
@@ -31,10 +33,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def select_numeric(df: DataFrame) -> DataFrame:
-    return df.select(*[_c(c) for c in numeric_columns(df)])
-
-
 def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct non-null values of several columns as text, in one scan."""
     cells = F.explode(F.array(*[
@@ -111,31 +109,73 @@ def churn_rate_report(df: DataFrame, column: str, label: str = "Churn",
         "churn_rate", F.coalesce(F.try_divide(F.col("churned"), F.col("n")), F.lit(0.0)))
 
 
-def describe_column(df: DataFrame, column: str, label: str = "Churn", decimals: int | None = 2,
-                    approx_accuracy: int | None = None, with_class_means: bool = True) -> DataFrame:
-    """Count, mean, sample std, min, quartiles, max and per-class means of a numeric column.
+def exact_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, n, q) with the exact quartiles of each group's non-null values.
 
-    Quartiles are exact (linear interpolation at p*(n-1)) unless ``approx_accuracy`` is given,
-    in which case ``percentile_approx`` bounds memory for very large or high-cardinality data.
+    Values between two ranks are interpolated at p * (n - 1).  Equal values are counted before
+    they are sorted, and ranks come from prefix sums over the sorted counts, so no task holds
+    all distinct values of a group.
     """
-    _require_numeric(df, column)
-    x = _c(column).cast("double")
+    counts = (rows.where(_c(value).isNotNull()).groupBy(_c(group).alias("g"), _c(value).alias("v"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    ranked = prefix_sums(counts, [F.asc("g"), F.asc("v")], ["n"])
+    groups = ranked.groupBy("g").agg(F.min("n_before").alias("start"), F.sum("n").alias("total"))
+    first = F.col("n_before") - F.col("start")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank < first + F.col("n")), F.col("v")))
+
+    places = [F.lit(p) * (F.col("total") - 1) for p in QUARTILES]
+    ends = [at(end(place)).alias(f"{name}{i}") for i, place in enumerate(places)
+            for name, end in (("lo", F.floor), ("hi", F.ceil))]
+    found = ranked.join(groups, "g").groupBy("g", "total").agg(*ends)
+    return found.select(F.col("g").alias(group), F.col("total").alias("n"), F.array(*[
+        F.when(F.col(f"lo{i}") == F.col(f"hi{i}"), F.col(f"lo{i}")).otherwise(
+            (F.ceil(place) - place) * F.col(f"lo{i}") + (place - F.floor(place)) * F.col(f"hi{i}"))
+        for i, place in enumerate(places)]).alias("q"))
+
+
+def describe_columns(df: DataFrame, columns: list[str], label: str = "Churn", decimals: int | None = 2,
+                     approx_accuracy: int | None = None) -> DataFrame:
+    """One row per numeric column: count, mean, sample std, min, quartiles, max and per-class means.
+
+    Quartiles are exact unless ``approx_accuracy`` is given; then ``percentile_approx`` spares
+    the sort of the distinct values.
+    """
+    for column in columns:
+        _require_numeric(df, column)
+    values = {c: _c(c).cast("double") for c in columns}
     if approx_accuracy is None:
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), x.alias("x")) for c, x in values.items()]))
+        quartiles = exact_quartiles(df.select(cells.alias("e")).select("e.*"), "c", "x")
+        # One entry for each described column.
+        by_column = quartiles.agg(F.map_from_entries(F.collect_list(F.struct("c", "q")))).scalar()
+        q = {c: F.try_element_at(by_column, F.lit(c)) for c in columns}
     else:
-        q = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), approx_accuracy)
-    aggs = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max")]
-    if with_class_means:
-        aggs += [F.coalesce(F.avg(F.when(_c(label) == "Yes", x)), F.lit(0.0)).alias("mean_churn_yes"),
-                 F.coalesce(F.avg(F.when(_c(label) == "No", x)), F.lit(0.0)).alias("mean_churn_no")]
-    out = df.agg(*aggs).select(
-        "count", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
-        *(["mean_churn_yes", "mean_churn_no"] if with_class_means else []))
-    if decimals is None:
-        return out
-    return out.select("count", *[F.bround(c, decimals).alias(c) for c in out.columns if c != "count"])
+        q = {c: F.percentile_approx(x, F.array(*map(F.lit, QUARTILES)), approx_accuracy) for c, x in values.items()}
+    row = df.agg(*[part.alias(f"{name}{i}") for i, (c, x) in enumerate(values.items()) for name, part in {
+        "count": F.count(x), "mean": F.avg(x), "std": F.stddev_samp(x), "min": F.min(x), "max": F.max(x),
+        "yes": F.coalesce(F.avg(F.when(_c(label) == "Yes", x)), F.lit(0.0)),
+        "no": F.coalesce(F.avg(F.when(_c(label) == "No", x)), F.lit(0.0)),
+        **({} if approx_accuracy is None else {"q": q[c]})}.items()])
+    shown = (lambda x: x) if decimals is None else (lambda x: F.bround(x, decimals))
+
+    def described(i: int, column: str) -> Column:
+        quartile = q[column] if approx_accuracy is None else F.col(f"q{i}")
+        figures = {"mean": F.col(f"mean{i}"), "std": F.col(f"std{i}"), "min": F.col(f"min{i}"),
+                   "q25": F.get(quartile, 0), "q50": F.get(quartile, 1), "q75": F.get(quartile, 2),
+                   "max": F.col(f"max{i}"), "mean_churn_yes": F.col(f"yes{i}"), "mean_churn_no": F.col(f"no{i}")}
+        return F.struct(F.lit(column).alias("column_name"), F.col(f"count{i}").alias("count"),
+                        *[shown(x).alias(name) for name, x in figures.items()])
+
+    return row.select(F.inline(F.array(*[described(i, c) for i, c in enumerate(columns)])))
+
+
+def describe_column(df: DataFrame, column: str, label: str = "Churn", decimals: int | None = 2,
+                    approx_accuracy: int | None = None, with_class_means: bool = True) -> DataFrame:
+    """The figures of ``describe_columns`` for one column."""
+    out = describe_columns(df, [column], label, decimals, approx_accuracy).drop("column_name")
+    return out if with_class_means else out.drop("mean_churn_yes", "mean_churn_no")
 
 
 def _pearson(x: str, y: str) -> Column:
@@ -188,7 +228,11 @@ def mean_by(df: DataFrame, x: str, y: str) -> DataFrame:
             .agg(F.count(_c(y)).alias("n"), F.avg(_c(y).cast("double")).alias("mean")))
 
 
-def count_by(df: DataFrame, x: str, color_by: str | None = None) -> DataFrame:
+def count_by(df: DataFrame, x: str, color_by: str | None = None, bins: int | None = None) -> DataFrame:
+    """Rows per value of ``x`` (or per equal-width bin, numbered from 0) and colour."""
+    if bins:
+        counted = histogram(df, x, bins, color_by)
+        return counted.select(F.col("bin").cast("string").alias("x"), *(["color"] if color_by else []), "n")
     keys = [_c(x).cast("string").alias("x")]
     cond = _c(x).isNotNull()
     if color_by:
@@ -237,30 +281,24 @@ def histogram(df: DataFrame, column: str, nbins: int = 30, color_by: str | None
                           lower.alias("lower"), upper.alias("upper"), "n")
 
 
-def box_stats(df: DataFrame, y: str, x: str | None = None) -> DataFrame:
-    """Quartiles, Tukey whiskers and outlier counts of ``y``, per ``x`` group if given."""
+def box_stats(df: DataFrame, y: str, x: str | None = None, color_by: str | None = None) -> DataFrame:
+    """Quartiles, Tukey whiskers and outlier counts of ``y``, per ``x`` group and colour if given."""
     _require_numeric(df, y)
-    v = _c(y).cast("double")
-    key = _c(x).cast("string") if x else F.lit(None).cast("string")
-    vals = df.where(v.isNotNull() & (_c(x).isNotNull() if x else F.lit(True))).select(
-        key.alias("value"), v.alias("v"))
-    quart = vals.groupBy("value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    quart = quart.select("value", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"))
-    fences = quart.select(F.col("value").alias("f_value"),
-                          (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"))
-    # One row per group: AQE broadcasts it when small and falls back to a shuffle join otherwise.
-    whisk = (vals.join(fences, F.col("value").eqNullSafe(F.col("f_value")))
-             .groupBy(F.col("value").alias("w_value"))
-             .agg(F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("lower_whisker"),
-                  F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("upper_whisker"),
-                  F.count_if((F.col("v") < F.col("lo_fence")) | (F.col("v") > F.col("hi_fence")))
-                  .alias("n_outliers")))
-    return quart.join(whisk, F.col("value").eqNullSafe(F.col("w_value"))).select(
-        "value", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+    names = {name: column for name, column in (("value", x), ("color", color_by)) if column}
+    group = F.struct(*[_c(c).cast("string").alias(name) for name, c in names.items()] or
+                     [F.lit(None).cast("string").alias("value")])
+    rows = df.dropna(subset=[y, *names.values()]).select(group.alias("g"), _c(y).cast("double").alias("v"))
+    quart = exact_quartiles(rows, "g", "v").select(
+        "g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    # One row per group: adaptive execution broadcasts it when small and shuffles otherwise.
+    fenced = rows.join(quart.select("g", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high")), "g")
+    whisk = fenced.groupBy("g").agg(
+        F.min(F.when(F.col("v") >= F.col("low"), F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(F.col("v") <= F.col("high"), F.col("v"))).alias("upper_whisker"),
+        F.count_if((F.col("v") < F.col("low")) | (F.col("v") > F.col("high"))).alias("n_outliers"))
+    return quart.join(whisk, "g").select(
+        "g.*", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
 
 
 def share_within_group(df: DataFrame, group: str | Column, label: str | Column,

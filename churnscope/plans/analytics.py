@@ -6,11 +6,11 @@ columns it needs from ``subscribers`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnscope.functions.formatting import fixed, money_text, or_na, percent_text
 from churnscope.operators import analytics as A
-from churnscope.schema import NUMERIC_COLUMNS, SERVICES
+from churnscope.schema import LABEL, NUMERIC_COLUMNS, SERVICES, STRING_FEATURES
 from churnscope.sources.tables import read_table
 
 # The dashboard's default segment selection.
@@ -128,6 +128,61 @@ def crosstab_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return outer.select(F.to_json(doc).alias("json"))
 
 
+def _ordered_object(order: list[Column], name: Column, value: Column) -> Column:
+    """A map from name to value whose entries follow ``order``, aggregated over the rows of a group."""
+    entries = F.array_sort(F.collect_list(F.when(name.isNotNull(), F.struct(
+        *[o.alias(f"o{i}") for i, o in enumerate(order)], name.alias("name"), value.alias("value")))))
+    return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["name"], e["value"])))
+
+
+def analysis_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The assistant's distribution, statistics and correlation answers as JSON documents.
+
+    Distributions list the values of text columns by count, statistics describe the numeric
+    columns, and correlations rank the numeric columns by their r with each of them.
+    """
+    df = customers(spark, base_dir)
+    levels = [*STRING_FEATURES, "SeniorCitizen", LABEL]
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in levels]))
+    counts = df.select(cells.alias("e")).groupBy("e.column_name", "e.v").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column_name").agg(_ordered_object([-F.col("n")], F.col("v"), F.col("n")).alias("results"))
+    total = df.agg(F.count(F.lit(1)).alias("total_records")).select(
+        "total_records", F.explode(F.array(*map(F.lit, levels))).alias("column_name"))
+    no_values = F.create_map().cast("map<string,bigint>")
+    distribution = total.join(found, "column_name", "left").select(
+        F.lit("distribution").alias("kind"), "column_name",
+        F.to_json(F.struct(F.concat(F.lit("Distribution of "), "column_name").alias("analysis"), "total_records",
+                           F.coalesce("results", no_values).alias("results"))).alias("json"))
+
+    shown = {"q25": "25%", "q50": "50%", "q75": "75%"}
+    stats = A.describe_columns(df, NUMERIC_COLUMNS)
+    figures = F.struct(*[F.col(c).alias(shown.get(c, c)) for c in stats.columns if c != "column_name"])
+    statistics = stats.select(
+        F.lit("statistics").alias("kind"), "column_name",
+        F.to_json(F.struct(F.concat(F.lit("Statistics of "), "column_name").alias("analysis"),
+                           figures.alias("results")), {"ignoreNullFields": "false"}).alias("json"))
+
+    r = F.col("r")
+    correlation = A.correlation_matrix(df, NUMERIC_COLUMNS).groupBy(F.col("x").alias("column_name")).agg(
+        _ordered_object([r.isNull(), -r], F.col("y"), r).alias("results")).select(
+        F.lit("correlation").alias("kind"), "column_name",
+        F.to_json(F.struct(F.concat(F.lit("Correlation with "), "column_name").alias("analysis"), "results")).alias("json"))
+    return distribution.unionByName(statistics).unionByName(correlation).withColumnRenamed("kind", "analysis")
+
+
+def assistant_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures behind the assistant's charts: customers per tenure bin and contract, and box plots
+    of monthly charges per internet service and churn label."""
+    df = customers(spark, base_dir)
+    bars = A.count_by(df, "tenure", "Contract", bins=30).select(
+        F.lit("bar").alias("chart"), "x", "color", F.lit("n").alias("measure"), F.col("n").cast("double").alias("value"))
+    boxes = A.box_stats(df, "MonthlyCharges", "InternetService", "Churn")
+    measures = [c for c in boxes.columns if c not in ("value", "color")]
+    boxes = boxes.select(F.lit("box").alias("chart"), F.col("value").alias("x"), "color",
+                         *[F.col(m).cast("double") for m in measures])
+    return bars.unionByName(boxes.unpivot(["chart", "x", "color"], measures, "measure", "value"))
+
+
 def mean_by(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.mean_by(customers(spark, base_dir), "Contract", "MonthlyCharges")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnscope.functions.labels import churn_flag, churn_label, risk_level
 from churnscope.operators.requests import check_domains as domain_report
@@ -36,12 +36,39 @@ def request_outcomes(df: DataFrame, model: ScoringModel) -> DataFrame:
     scored = score_requests(parse_requests(df), model)
     p = F.col("_p")
     return scored.select(
-        "request_id", "received_at", "client",
+        "request_id", "received_at", "client", "customer_id",
         F.when(F.col("accepted"), F.lit("scored")).otherwise(F.lit("rejected")).alias("status"),
         churn_flag(p).alias("prediction"), p.alias("churn_probability"), risk_level(p).alias("risk_level"),
         "error_fields", "body")
 
 
+def served_prediction_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the predictions served to each client match what the customers did.
+
+    A customer counts with the one label (Yes or No) that its stored rows carry; customers with
+    both or none are left out.  Predictions are counted per customer before labels are joined, so
+    a customer that is asked about all the time is one row of the join.  Rejected requests have no
+    prediction and drop out by their count of 0: a filter on them would parse every body again.
+    """
+    scored = score_requests(parse_requests(requests(spark, base_dir).select("client", "customer_id", "body")),
+                            load_active_model(spark, base_dir)).where("customer_id is not null")
+    asked = scored.select("client", "customer_id", churn_flag(F.col("_p")).alias("churn")) \
+        .groupBy("client", "customer_id", "churn").agg(F.count("churn").alias("n")).where("n > 0")
+    labels = read_table(spark, base_dir, "subscribers").where(F.col("Churn").isin("Yes", "No")) \
+        .groupBy(F.col("id").alias("customer_id")).agg(F.min("Churn").alias("label"), F.max("Churn").alias("other")) \
+        .where("label = other").select("customer_id", (F.col("label") == "Yes").alias("left"))
+    left, churn = F.col("left"), F.col("churn") == 1
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return asked.join(labels, "customer_id").groupBy("client").agg(
+        F.sum("n").alias("n"), total(left).alias("n_churn"),
+        (total(left == churn) / F.sum("n")).alias("accuracy"),
+        F.try_divide(total(left & churn), total(churn)).alias("precision"),
+        F.try_divide(total(left & churn), total(left)).alias("recall"))
+
+
 def prediction_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scoring API's JSON reply for every valid request (duplicates included)."""
     model = load_active_model(spark, base_dir)

@@ -17,7 +17,7 @@ from churnscope.streaming.requests import (current_view, is_folder, read_files,
                                            run_upserts)
 
 FEED_FILE = "score_requests.parquet"
-OUTCOME_SCHEMA = ("request_id bigint, received_at timestamp, client string, status string, prediction int, "
+OUTCOME_SCHEMA = ("request_id bigint, received_at timestamp, client string, customer_id bigint, status string, prediction int, "
                   "churn_probability double, risk_level string, error_fields array<string>, body string")
 
 
@@ -37,22 +37,38 @@ def _outcomes(spark: SparkSession, base_dir: str, feed_dir: str | None = None,
 
 def score_request_stream(spark: SparkSession, base_dir: str, work: str | None = None,
                          feed_dir: str | None = None, feed_glob: str | None = None) -> DataFrame:
-    """Scored requests and rejected requests (with the fields at fault), via two exactly-once sinks.
+    """Scored requests, and rejected requests with the fields at fault.
 
+    One exactly-once sink parses and scores every request a single time and keeps the two kinds
+    in folders of their own, ``status=scored`` and ``status=rejected``; rejected rows keep their body.
     The model comes from ``base_dir``; the feed is ``feed_dir`` (every Parquet file, or
     those matching ``feed_glob``) when given, else the stored ``score_requests`` table.
     """
     work = work or work_path(spark, "score_request_stream", feed_dir or base_dir)
     outcomes = _outcomes(spark, base_dir, feed_dir, feed_glob)
-    run_to_files(outcomes.where(F.col("status") == "scored").drop("body"),
-                 f"{work}/scored", f"{work}/_checkpoints/scored")
-    run_to_files(outcomes.where(F.col("status") == "rejected"),
-                 f"{work}/rejected", f"{work}/_checkpoints/rejected")
-    cols = ["request_id", "received_at", "client", "status", "prediction", "churn_probability", "risk_level",
-            "error_fields"]
-    scored = read_files(spark, f"{work}/scored", OUTCOME_SCHEMA).select(*cols)
-    rejected = read_files(spark, f"{work}/rejected", OUTCOME_SCHEMA).select(*cols)
-    return scored.unionByName(rejected)
+    outcomes = outcomes.withColumn("body", F.when(F.col("status") == "rejected", F.col("body")))
+    run_to_files(outcomes, f"{work}/outcomes", f"{work}/_checkpoints/outcomes", partition_by="status")
+    return read_files(spark, f"{work}/outcomes", OUTCOME_SCHEMA).select(
+        "request_id", "received_at", "client", "status", "prediction", "churn_probability", "risk_level", "error_fields")
+
+
+def latest_customer_scores(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """A serving table with the most recent churn score of every known customer.
+
+    The latest arrival wins, then the greatest request id, so neither the order in which
+    requests are read nor a late one changes the result.
+    """
+    work = work or work_path(spark, "latest_customer_scores", base_dir)
+    valid = F.col("status") == "scored"
+    latest = F.max(F.when(valid, F.struct("received_at", "request_id", "churn_probability", "risk_level")))
+    scores = _outcomes(spark, base_dir).where("customer_id is not null") \
+        .groupBy("customer_id").agg(latest.alias("latest"), F.count_if(valid).alias("n_requests"))
+    run_upserts(scores, f"{work}/view", f"{work}/_checkpoint")
+    view = current_view(spark, f"{work}/view", ["customer_id"],
+                        "customer_id bigint, latest struct<received_at:timestamp,request_id:bigint,"
+                        "churn_probability:double,risk_level:string>, n_requests bigint").where("n_requests > 0")
+    return view.select("customer_id", "latest.request_id", "latest.received_at", "latest.churn_probability",
+                       "latest.risk_level", "n_requests")
 
 
 def request_status_counts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
@@ -85,9 +101,9 @@ def dedupe_requests(spark: SparkSession, base_dir: str, work: str | None = None)
 def hourly_risk_volume(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Scored requests per arrival hour (UTC) and risk tier, late rows included."""
     work = work or work_path(spark, "hourly_risk_volume", base_dir)
-    scored = _outcomes(spark, base_dir).where(F.col("status") == "scored")
-    volume = scored.groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "risk_level") \
+    # Rejected requests have no tier and are left out of the view: a filter here would parse every body again.
+    volume = _outcomes(spark, base_dir).groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "risk_level") \
         .agg(F.count(F.lit(1)).alias("n"))
     run_upserts(volume, f"{work}/view", f"{work}/_checkpoint")
     return current_view(spark, f"{work}/view", ["hour", "risk_level"],
-                        "hour timestamp, risk_level string, n bigint")
+                        "hour timestamp, risk_level string, n bigint").where("risk_level is not null")

@@ -35,10 +35,13 @@ def read_request_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
-def run_to_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+def run_to_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                 partition_by: str | None = None):
     """Appends a stateless stream to a Parquet file sink; waits when processing what is available."""
     writer = df.writeStream.format("parquet").outputMode("append").option("path", sink) \
         .option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
