@@ -2,8 +2,8 @@
 
 Every document is measured once.  Quantile sketches of the measures are merged for each
 language and source, each language, and all documents.  A document fails where a measure lies
-far outside the bulk of its own group; small groups use the thresholds of their language, and
-rare languages those of all documents.
+far outside the bulk of its own group.  The fewer documents a group has, the more its thresholds
+are those of its language, and those of a rare language are mixed with all documents' likewise.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from churnscope.llm.storing import join_narrow, stored
 
@@ -25,9 +25,10 @@ MEASURES = {
     "repeated_words": (0.40, "try_divide(n_repeat_words, n_words)"),
     "capitals": (0.30, "try_divide(n_capitals, word_chars)"),
 }
-#: A measure fails above median + SPREADS * (upper quartile - median), if that is farther than its least distance.
+#: A measure fails above median + SPREADS * (median - lower quartile), if that is farther than its least distance.
+#: Bad text lies above the median, so it does not widen the spread below it until it is half of a group.
 SPREADS = 6.0
-#: Documents a group needs for thresholds of its own.
+#: Documents a group needs for thresholds wholly of its own.
 LEAST_DOCUMENTS = 200
 #: Rank error of the sketches: one in this many.
 SKETCH_ACCURACY = 10_000
@@ -75,18 +76,22 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
     keys = measured.where("n_words > 0").select(
         F.struct(F.col(language).alias("v")).alias("_lang"), F.struct(F.col(source).alias("v")).alias("_source"),
         *[F.expr(e).alias(m) for m, (_, e) in MEASURES.items()])
-    sketches = [F.percentile_approx(m, [0.5, 0.75], SKETCH_ACCURACY).alias(m) for m in MEASURES]
+    sketches = [F.percentile_approx(m, [0.25, 0.5], SKETCH_ACCURACY).alias(m) for m in MEASURES]
     levels = stored(keys.rollup("_lang", "_source").agg(F.count("*").alias("n"), *sketches))
     limits = levels.select("_lang", "_source", "n", F.struct(*[
-        (F.col(m)[0] + F.greatest(F.lit(least), SPREADS * (F.col(m)[1] - F.col(m)[0]))).alias(m)
+        (F.col(m)[1] + F.greatest(F.lit(least), SPREADS * (F.col(m)[1] - F.col(m)[0]))).alias(m)
         for m, (least, _) in MEASURES.items()]).alias("limits"))
     own = limits.where("_source is not null")
     wider = limits.where("_source is null and _lang is not null").select("_lang", F.col("n").alias("n_lang"), F.col("limits").alias("of_lang"))
     widest = limits.where("_lang is null").first()  # one row of a few numbers
     of_all = F.struct(*[F.lit(widest["limits"][m] if widest else None).cast("double").alias(m) for m in MEASURES])
+
+    def mixed(n: str, limits: str, wider: Column) -> Column:
+        share = F.least(F.col(n) / LEAST_DOCUMENTS, F.lit(1.0))
+        return F.struct(*[(share * F.col(f"{limits}.{m}") + (1 - share) * wider[m]).alias(m) for m in MEASURES])
+
     return own.join(wider, "_lang").select(
-        "_lang", "_source", F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("limits"))
-        .when(F.col("n_lang") >= LEAST_DOCUMENTS, F.col("of_lang")).otherwise(of_all).alias("_limits"))
+        "_lang", "_source", mixed("n", "limits", mixed("n_lang", "of_lang", of_all)).alias("_limits"))
 
 
 def judge(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:

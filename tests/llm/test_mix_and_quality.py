@@ -119,6 +119,17 @@ def test_thresholds_follow_the_group(spark):
     assert quality_rules.judge(quality_rules.with_measures(spark.createDataFrame([], SCHEMA))).count() == 0
 
 
+@pytest.mark.parametrize("size", [100, 199, 200, 1000])
+def test_much_bad_text_does_not_raise_the_thresholds(spark, size):
+    chosen = random.Random(size)
+    # Deliberately spoilt text, made up for this test: 40 % of one source has three symbols a word.
+    spoilt = lambda i: i % 5 < 2
+    rows = [(i, " ".join(w + "|#|" * spoilt(i) for w in prose(chosen, 80).split()), "en", "forum", "x") for i in range(size)]
+    rows += [(5000 + i, prose(chosen, 80), "en", "web", "x") for i in range(300)]
+    judged = quality_rules.judge(quality_rules.with_measures(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {i for i in range(size) if spoilt(i)}
+
+
 def test_line_probabilities_match_all_labellings():
     import itertools
 
