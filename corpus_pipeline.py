@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnscope.llm import jobs, mixing, pieces, quality_crf, quality_rules, simhash
-from churnscope.llm.storing import stored
+from churnscope.llm.storing import join_narrow, stored
 from churnscope.session import checkpoint_root
 from churnscope.sources.tables import read_table
 
@@ -28,13 +29,20 @@ def keep_within_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
+    """Keeps one row of each group of near duplicates: that with the smallest id, rows without an id last.
 
-    Rows with equal ids share their fate; rows without an id are kept.
+    Of rows with equal ids the first in the stored files stays.  A row's file and its number
+    there tell it from all others; documents that come from no file are stored to number them.
     """
-    marked = stored(simhash.with_fingerprint(docs).select("doc_id", "fingerprint"))
-    copies = simhash.near_duplicates(marked).where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        placed = stored(docs.select("*", F.lit("").alias("_file"), F.monotonically_increasing_id().alias("_row")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_file", "_row")
+    marked = stored(simhash.with_fingerprint(placed).select(order.alias("_order"), "fingerprint"))
+    copies = simhash.near_duplicates(marked, key="_order").where("_order > component_id")
+    left_out = copies.select("_order._file", "_order._row", F.lit(True).alias("_copy"))
+    return join_narrow(placed, left_out, ["_file", "_row"]).where("_copy is null").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
