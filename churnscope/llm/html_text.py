@@ -21,7 +21,9 @@ from churnscope.llm.storing import join_narrow
 from churnscope.llm.url_rules import url_host
 
 #: Elements whose content is never part of an article.
-DROPPED = frozenset("head nav footer aside form button select svg math iframe object dialog template menu audio video canvas".split())
+DROPPED = frozenset("head nav footer aside button select svg math iframe object dialog template menu audio video canvas".split())
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,6 +43,8 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 SURROUNDING = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay popup promo "
                         "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them whose text is never the article, however long it is.
+NEVER_ARTICLE = frozenset("ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr replies respond".split())
 #: Words in a class, id or role that mark an article.
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
@@ -51,7 +55,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "bonus", "dropped", "depth", "size", "linked", "start", "end")
+    __slots__ = ("tag", "parent", "path", "bonus", "dropped", "doubtful", "foreign", "depth", "size", "linked", "start", "end")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int):
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
@@ -64,14 +68,50 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.size = self.linked = 0
         self.bonus = 500 * (tag == "article") + 300 * (tag == "main") + 200 * bool(marks & ARTICLE_WORDS)
-        self.dropped = bool(parent and parent.dropped) or tag in DROPPED or (
-            tag not in ("html", "body", "main") and bool(marks & SURROUNDING)) or bool(attributes and _HIDDEN.search(attributes))
+        self.dropped = bool(parent and parent.dropped) or tag in DROPPED or bool(attributes and _HIDDEN.search(attributes))
+        # Whether these surround the article or hold it shows when the whole page is read.
+        self.doubtful = tag == "form" or tag not in ("html", "body", "main") and bool(marks & SURROUNDING)
+        self.foreign = bool(parent and parent.foreign) or tag not in ("html", "body", "main") and bool(marks & NEVER_ARTICLE)
+
+
+def drop_surroundings(elements: list[Element]) -> None:
+    """Drops forms and containers marked as surroundings, unless they hold the article.
+
+    They do if a main element is in them, an article longer than all text outside such
+    containers, or most of the page's running text; text beside a main element, or
+    beside an article outside such containers, does not count for that.  Sizes become those of what is left.
+    """
+    outside, inner, doubted, in_main = 0, {}, set(), set()
+    for e in elements:
+        if e.doubtful or e.parent in doubted:
+            doubted.add(e)
+        else:
+            outside += e.size - e.linked
+        if e.tag == "main" or e.tag == "article" and e not in doubted or e.parent in in_main:
+            in_main.add(e)
+    counted = in_main if any(e.size for e in in_main) else set(elements)
+    running = sum(e.size - e.linked for e in counted if not e.foreign)
+    holders = set()
+    for e in reversed(elements):
+        inner[e] = inner.get(e, 0) + e.size - e.linked
+        if not e.foreign and not e.dropped and (e.tag == "main" or e.tag == "article" and not e.doubtful and inner[e] > outside):
+            holders.add(e)
+        if e.doubtful and (e.foreign or e not in holders and (e not in counted or 2 * inner[e] <= running)):
+            e.dropped = True
+        elif e.parent:
+            inner[e.parent] = inner.get(e.parent, 0) + inner[e]
+            if e in holders:
+                holders.add(e.parent)
+    for e in elements[1:]:
+        e.dropped = e.dropped or e.parent.dropped
+        if e.dropped:
+            e.size = e.linked = 0
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     """All elements, and the blocks of text in page order with the element that each begins in.
 
-    Blocks of dropped elements are left out, and so are those of headers except for headings.
+    Blocks of dropped elements are empty or left out, and so are those of headers except for headings.
     """
     root = Element("", "", None, 0)
     elements, stack, blocks, pieces = [root], [root], [], []
@@ -80,9 +120,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     def close_block() -> None:
         nonlocal pieces
         if pieces:
-            text = " ".join("".join(pieces).split())
-            if text:
-                blocks.append((text, owner))
+            blocks.append((pieces, owner))
             pieces = []
 
     def pop_to(index: int) -> None:
@@ -103,6 +141,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
 
     def add(text: str) -> None:
         nonlocal owner
+        if stack[-1].tag == "head" and text and not text.isspace():
+            close({"head"}, frozenset())
         top = stack[-1]
         if top.dropped or not text:
             return
@@ -111,7 +151,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
         text = unescape(text)
         if not pieces:
             owner = next(e for e in reversed(stack) if e.tag not in INLINE)
-        pieces.append(text)
+        pieces.append((text, top))
         if not text.isspace():
             top.size += len(text)
             if any(e.tag == "a" for e in stack[-4:]):
@@ -131,6 +171,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
                 close_block()
             close({tag}, frozenset() if block else scopes)
         else:
+            if stack[-1].tag == "head" and tag not in IN_HEAD:
+                close({"head"}, frozenset())
             if block:
                 close_block()
                 close({"p"}, scopes)
@@ -149,10 +191,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     add(html[at:])
     close_block()
     pop_to(0)
+    drop_surroundings(elements)
     for element in reversed(elements[1:]):
         element.parent.size += element.size
         element.parent.linked += element.linked
-    return elements, blocks
+    return elements, [(" ".join("".join(t for t, e in held if not e.dropped).split()), owner) for held, owner in blocks]
 
 
 def ranked(elements: list[Element]) -> list[tuple[int, Element]]:
@@ -186,7 +229,7 @@ def extract(html: str, path: int | None = None) -> str:
     for element in agreed:
         spans += blocks[max(element.start, last):element.end]
         last = max(last, element.end)
-    return "\n\n".join(text for text, _ in spans)
+    return "\n\n".join(text for text, _ in spans if text)
 
 
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:

@@ -33,6 +33,20 @@ def test_pages_follow_the_path_their_host_agrees_on():
     assert html_text.extract(page, 12345) == html_text.extract(page)
 
 
+def test_articles_within_doubtful_elements_are_kept():
+    # Invented pages whose article stands in what often surrounds one.
+    article, menu = "<h1>Title</h1><p>" + "word " * 40 + "</p>", "<nav>Home</nav><div class='related'><article><p>Other news</p></article></div>"
+    whole = "Title\n\n" + " ".join(["word"] * 40)
+    comments = "<div id='comments'><div class='comment'><p>" + "reply " * 90 + "</p></div></div>"
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<div class='post'>{article}</div>",
+                 f"<head><title>T</title><div class='post'>{article}</div>{menu}",
+                 f"<body><form action='/'>{menu}<div class='post'>{article}</div>{comments}</form></body>",
+                 f"<body><div class='content-sidebar-wrap'><article>{article}</article>{comments}</div>{menu}</body>",
+                 f"<body><div class='content-sidebar-wrap'><main><p>Short.</p></main></div><div class='sidebar'><p>{'x ' * 30}</p></div></body>",
+                 f"<body>{menu}<article class='post category-social'>{article}</article>{comments}</body>"):
+        assert html_text.extract(page) == ("Short." if "Short." in page else whole), page
+
+
 def test_longest_rule_wins(spark):
     cases = {
         "http://shop.net/": ("shop.net", "/", "net/", "block"),
