@@ -3,8 +3,8 @@
 Pages of one host are made from few templates.  Each page scores its containers by how much
 of its running text they hold and by what their tags and classes say.  The best ones vote for
 their path, tags and classes from the root with all digits left out.  The path with most
-votes on a host is then where each of its pages is read; a page without it, or with little
-text there, is read from its own best container.
+votes on a host is then where each of its pages is read; a page without it, or with more text
+in its own best container, is read from that.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "bonus", "dropped", "doubtful", "foreign", "depth", "size", "linked", "start", "end")
+    __slots__ = ("tag", "parent", "path", "bonus", "dropped", "doubtful", "foreign", "depth", "size", "linked", "titles", "level", "start", "end")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int):
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
@@ -66,7 +66,8 @@ class Element:
         label = f"{parent.path if parent else 0}>{tag}.{'.'.join(words)}"
         self.path = xxh64_intdigest(label.encode()) >> 1
         self.depth = parent.depth + 1 if parent else 0
-        self.size = self.linked = 0
+        self.size = self.linked = self.titles = 0  # characters: all, in links, in headings
+        self.level = int(tag[1]) if tag in HEADINGS else 7  # of the highest heading within
         self.bonus = 500 * (tag == "article") + 300 * (tag == "main") + 200 * bool(marks & ARTICLE_WORDS)
         self.dropped = bool(parent and parent.dropped) or tag in DROPPED or bool(attributes and _HIDDEN.search(attributes))
         # Whether these surround the article or hold it shows when the whole page is read.
@@ -195,15 +196,30 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     for element in reversed(elements[1:]):
         element.parent.size += element.size
         element.parent.linked += element.linked
+        if element.size:
+            element.titles = element.size if element.tag in HEADINGS else element.titles
+            element.parent.titles += element.titles
+            element.parent.level = min(element.parent.level, element.level)
     return elements, [(" ".join("".join(t for t, e in held if not e.dropped).split()), owner) for held, owner in blocks]
 
 
 def ranked(elements: list[Element]) -> list[tuple[int, Element]]:
-    """Containers with their scores in thousandths, the best first."""
+    """Containers with their scores in thousandths, the best first.
+
+    A container comes before one within it if it is marked as an article no less and adds text,
+    or if it adds the title and little else.
+    """
     whole = max(elements[0].size - elements[0].linked, 1)
-    scored = [(1000 * (e.size - e.linked) // whole + e.bonus + min(20 * e.depth, 200), e)
-              for e in elements if e.size > e.linked and not e.dropped and e.tag not in INLINE and e.tag not in HEADINGS and e.tag != "p"]
-    return sorted(scored, key=lambda s: -s[0])
+    scores = {e: 1000 * (e.size - e.linked) // whole + e.bonus + min(20 * e.depth, 200)
+              for e in elements if e.size > e.linked and not e.dropped and e.tag not in INLINE and e.tag not in HEADINGS and e.tag != "p"}
+    for e in reversed(scores):
+        outer = e.parent
+        if outer in scores:
+            added = outer.size - e.size
+            beside = added - (outer.titles - e.titles)
+            if added and outer.bonus >= e.bonus > 0 or outer.level <= 2 < e.level and 10 * beside <= outer.size:
+                scores[outer] = max(scores[outer], scores[e] + 1)
+    return sorted(((score, e) for e, score in scores.items()), key=lambda s: -s[0])
 
 
 def votes(html: str) -> list[tuple[int, int]]:
@@ -223,8 +239,11 @@ def extract(html: str, path: int | None = None) -> str:
     if not own:
         return ""
     agreed = [e for e in elements if e.path == path and not e.dropped]
-    if sum(e.size for e in agreed) * 2 < own[0][1].size:
-        agreed = [own[0][1]]
+    best = own[0][1]
+    # A page that marks no container of its own is one whole body, of which the article may be half.
+    least = 0.5 if best.tag in ("", "html", "body") else 0.9
+    if sum(e.size for e in agreed) < least * best.size:
+        agreed = [best]
     spans, last = [], 0
     for element in agreed:
         spans += blocks[max(element.start, last):element.end]

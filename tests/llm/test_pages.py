@@ -47,6 +47,17 @@ def test_articles_within_doubtful_elements_are_kept():
         assert html_text.extract(page) == ("Short." if "Short." in page else whole), page
 
 
+def test_no_part_of_an_article_is_left_out():
+    text, more = "<p>" + "text " * 60 + "</p>", "<p>" + "more " * 40 + "</p>"
+    parts = f"<body><div class='post'><div class='text'>{text}</div><div class='more'>{more}</div></div></body>"
+    inner = [e.path for e in html_text.parse(parts)[0] if e.tag == "div"][1]
+    assert html_text.extract(parts, inner) == " ".join(["text"] * 60) + "\n\n" + " ".join(["more"] * 40)
+    for outer in ("post", "x"):  # a title that is a hundredth of the text, beside it
+        page = f"<body><div class='{outer}'><h1>Title</h1><div class='text'>{text * 3}</div></div><div><p>Elsewhere, some other words</p></div></body>"
+        path = max(html_text.votes(page), key=lambda v: v[1])[0]
+        assert html_text.extract(page, path) == "\n\n".join(["Title"] + [" ".join(["text"] * 60)] * 3)
+
+
 def test_longest_rule_wins(spark):
     cases = {
         "http://shop.net/": ("shop.net", "/", "net/", "block"),
