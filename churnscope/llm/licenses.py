@@ -64,8 +64,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOT
     """One row per document and licence found: key, ``license``, ``containment``, ``first_word`` (from 0).
 
     ``containment`` is the highest share of the notice's word pairs within one window.  Among
-    notices of one family in a window only those with the highest share count, as they differ
-    in a word or two.  Null, empty and one-word texts hold none; rows with equal keys count as
+    notices of one family at the same place only those with the highest share count, as they
+    differ in a word or two; a window that cuts a notice off is judged with its neighbours.  Null, empty and one-word texts hold none; rows with equal keys count as
     one document.  Case, punctuation and line breaks make no difference.
     """
     spark = docs.sparkSession
@@ -77,21 +77,28 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOT
     known = sorted({pair for row in templates.collect() for pair in row["wanted"]})  # as short as the list of notices
 
     # A band can only meet where a pair of a notice is in the window, so other windows are passed over.
-    pairs = docs.select(F.col(key).alias("_key"), word_pairs(words_of(F.col(text))).alias("pairs")).where(
+    pairs = docs.select(F.col(key).alias("_key"), F.monotonically_increasing_id().alias("_row"), word_pairs(words_of(F.col(text))).alias("pairs")).where(
         F.arrays_overlap("pairs", F.array(*map(F.lit, known))))
-    windows = pairs.select("_key", F.explode(F.transform(
+    windows = pairs.select("_key", "_row", F.explode(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("pairs") - 1, F.lit(0)), F.lit(step)),
-        lambda start: F.struct(start.alias("start"), F.slice("pairs", start + 1, F.lit(2 * step)).alias("held")))).alias("w")).select("_key", "w.*")
+        lambda start: F.struct(start.alias("start"), F.slice("pairs", start + 1, F.lit(2 * step)).alias("held")))).alias("w")).select("_key", "_row", "w.*")
     windows = windows.where(F.arrays_overlap("held", F.array(*map(F.lit, known))))
     keyed = windows.withColumn("band", F.explode(F.array_distinct(band_keys(F.col("held"), bands))))
     filed = templates.withColumn("band", F.explode(band_keys(F.col("wanted"), bands)))
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
-    place = F.array_position(F.transform("held", lambda p: F.array_contains("wanted", p)), True) - 1
+    matched = F.transform("held", lambda p: F.array_contains("wanted", p))
+    first, last = F.array_position(matched, True) - 1, F.size("held") - F.array_position(F.reverse(matched), True)
     # The notices are a constant of this module or an argument of the same kind: always few.
-    met = (keyed.join(F.broadcast(filed), "band").withColumns({"containment": share, "first_word": (F.col("start") + place).cast("long")})
+    met = (keyed.join(F.broadcast(filed), "band").withColumns({"containment": share, "first_word": (F.col("start") + first).cast("long"),
+                                                                    "last_word": (F.col("start") + last).cast("long")})
            .where(F.col("containment") >= containment))
-    best = met.groupBy("_key", "start", "family").agg(F.max("containment").alias("best"), F.collect_set(
-        F.struct("license", "containment", "first_word")).alias("found"))
-    hits = best.select("_key", F.explode(F.filter("found", lambda f: f["containment"] == F.col("best"))).alias("f")).select("_key", "f.*")
+    # Every hit is also shown to the windows before and after its own.
+    shown = met.select("_key", "_row", "family", F.explode(F.array(*[F.lit(i * step) for i in (-1, 0, 1)])).alias("away"),
+                       F.col("start"), F.struct("license", "containment", "first_word", "last_word").alias("hit"))
+    judged = shown.groupBy("_key", "_row", "family", (F.col("start") + F.col("away")).alias("start")).agg(
+        F.collect_set("hit").alias("near"), F.collect_set(F.when(F.col("away") == 0, F.col("hit"))).alias("own"))
+    best = F.filter("own", lambda h: ~F.exists("near", lambda n: (n["containment"] > h["containment"]) & (
+        n["first_word"] <= h["last_word"]) & (n["last_word"] >= h["first_word"])))
+    hits = judged.select("_key", F.explode(best).alias("f")).select("_key", "f.*")
     return (hits.groupBy(F.col("_key").alias(key), "license")
             .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))

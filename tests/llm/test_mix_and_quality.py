@@ -81,9 +81,16 @@ def test_notices_are_found_wherever_they_stand(spark):
     got = licenses.scan_licenses(docs).collect()
     assert {(r.doc_id, r.license) for r in got if r.containment == 1} == expected | {(3, licenses.NOTICES[3][0])}
     assert {r.doc_id for r in got} <= set(range(120))
+    assert {(r.doc_id, r.license) for r in got} == expected | {(3, licenses.NOTICES[3][0])}
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_a_notice_cut_off_by_a_window_is_no_other_one(spark):
+    notice = next(text for name, _, text in licenses.NOTICES if name == "GPL-3.0")
+    docs = spark.createDataFrame([(i, "lorem " * i + notice + " ipsum" * 40) for i in range(60)], "doc_id long, text string")
+    assert {(r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect()} == {(i, "GPL-3.0", i) for i in range(60)}
+
+
 def counts_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
