@@ -2,19 +2,21 @@
 
 Fingerprints within d bits of each other agree wholly on at least one of d + 1 blocks of
 bits.  This is the top of the index: each block's value leads to the fingerprints that have
-it.  Below it they are sorted by Gray rank, so that neighbours share most bits, and runs of
-them form nodes that hold the bits all their members share.  The bits in which two nodes'
-shared patterns differ add to the difference of all their members, so two nodes that already
-differ in more than d bits are dropped as a whole.
+it, and where too many do, blocks of the remaining bits tell them apart further.  Below it
+they are sorted by Gray rank, so that neighbours share most bits, and runs of them form the
+leaves of a tree whose nodes hold the bits all their members share.  The bits in which two
+nodes' shared patterns differ add to the difference of all their members, so two nodes that
+already differ in more than d bits are dropped as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from churnscope.llm.components import connected_components
@@ -22,8 +24,10 @@ from churnscope.llm.storing import stored
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
-#: Fingerprints of one index node, and at most in one part of an index entry; entries above that are searched part against part.
-NODE, PART = 32, 2048
+#: Fingerprints of a leaf of the tree, and children of its other nodes.
+NODE, FAN = 32, 4
+#: Most fingerprints that are searched as one, and how often the keys of crowded ones are refined.
+PART, KEY_LEVELS = 4096, 3
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS, seed: int = 42) -> int:
@@ -65,33 +69,69 @@ def gray_rank(values: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _nodes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of each node, the bits that all of a node's members share, and their pattern."""
+def _levels(values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Levels of nodes over sorted values, from the leaves of NODE values up to a single node.
+
+    A node is held as the bits that all values below it share, and their pattern.
+    """
     starts = np.arange(0, len(values), NODE)
     every, some = np.bitwise_and.reduceat(values, starts), np.bitwise_or.reduceat(values, starts)
-    return starts, every | ~some, every
+    levels = [(every | ~some, every)]
+    while len(every) > 1:
+        starts = np.arange(0, len(every), FAN)
+        every, some = np.bitwise_and.reduceat(every, starts), np.bitwise_or.reduceat(some, starts)
+        levels.append((every | ~some, every))
+    return levels
+
+
+def _near_leaves(left: np.ndarray, right: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of leaves that may hold near values, found from the top down.
+
+    The bits in which the patterns of two nodes differ count for all values below them, so a
+    pair that differs in more than ``most_bits`` bits is dropped with everything below it.
+    """
+    ups, downs = _levels(left), _levels(right)
+    a = b = np.zeros(1, np.int64)
+    while True:
+        (amask, abits), (bmask, bbits) = ups[-1], downs[-1]
+        near = np.bitwise_count((abits[a] ^ bbits[b]) & amask[a] & bmask[b]) <= most_bits
+        a, b = a[near], b[near]
+        if len(ups) == len(downs) == 1:
+            return a, b
+        deeper_left, deeper_right = len(ups) >= len(downs), len(downs) >= len(ups)
+        if deeper_left:
+            ups.pop()
+            a, b = _children(a, b, len(ups[-1][0]))
+        if deeper_right:
+            downs.pop()
+            b, a = _children(b, a, len(downs[-1][0]))
+
+
+def _children(opened: np.ndarray, other: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of ``opened`` replaced by its children, each beside the same node as before."""
+    below = (opened[:, None] * FAN + np.arange(FAN)).ravel()
+    there = below < count
+    return below[there], np.repeat(other, FAN)[there]
 
 
 def near_links(left: np.ndarray, right: np.ndarray | None, most_bits: int) -> tuple[list[int], list[int]]:
     """A forest that joins all values within ``most_bits`` bits of each other, within ``left`` or between both.
 
-    Pairs of nodes whose values hang together already are passed over, so a dense group costs
-    little more than its number of values.
+    Values that hang together already are not joined again, so a dense group gives no more
+    links than it has values.
     """
     left = left[np.argsort(gray_rank(left))]
     other = left if right is None else right[np.argsort(gray_rank(right))]
-    (ls, lmask, lbits), (rs, rmask, rbits) = _nodes(left), _nodes(other)
-    apart = np.bitwise_count((lbits[:, None] ^ rbits) & lmask[:, None] & rmask)
-    a, b = np.nonzero(apart <= most_bits)
+    a, b = _near_leaves(left, other, most_bits)
     if right is None:
         a, b = a[a <= b], b[a <= b]
-    near_first = np.argsort(b - a, kind="stable")
+    near_first = np.argsort(np.abs(b - a), kind="stable")
     tree = np.arange(len(left) + (0 if right is None else len(other)))
     shift = 0 if right is None else len(left)
     found: tuple[list[int], list[int]] = ([], [])
-    for i, j in zip(ls[a[near_first]].tolist(), rs[b[near_first]].tolist()):
+    for i, j in zip((a[near_first] * NODE).tolist(), (b[near_first] * NODE).tolist()):
         x, y = left[i:i + NODE], other[j:j + NODE]
-        tx, ty = tree[i:i + NODE], tree[shift + j:shift + j + NODE]
+        tx, ty = tree[i:i + len(x)], tree[shift + j:shift + j + len(y)]
         near = (np.bitwise_count(x[:, None] ^ y) <= most_bits) & (tx[:, None] != ty)
         if near.any():
             for p, q in zip(*map(np.ndarray.tolist, np.nonzero(near))):
@@ -143,25 +183,58 @@ def _search_entries(most_bits: int):
     return run
 
 
+def finer_masks(shared: int, most_bits: int) -> list[int]:
+    """The bits of ``shared`` with each of ``most_bits`` + 1 blocks of the other bits.
+
+    Two near values that agree on ``shared`` agree on at least one of these as well.
+    """
+    free = [bit for bit in range(64) if not shared >> bit & 1]
+    cuts = [round(i * len(free) / (most_bits + 1)) for i in range(most_bits + 2)]
+    return [shared | sum(1 << bit for bit in free[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
+def _keyed(values: DataFrame, masks: dict[int | None, list[int]]) -> DataFrame:
+    """Each fingerprint under the bits that every finer mask of its present one leaves of it."""
+    def under(mask: int) -> Column:
+        signed = F.lit(mask - (mask >> 63 << 64)).cast("long")
+        return F.struct(signed.alias("mask"), F.col("fingerprint").bitwiseAND(signed).alias("value"))
+
+    present = F.col("mask") if "mask" in values.columns else F.lit(None).cast("long")
+    finer = reduce(lambda rest, mask: F.when(present.eqNullSafe(F.lit(mask and mask - (mask >> 63 << 64)).cast("long")),
+                                             F.array(*map(under, masks[mask]))).otherwise(rest),
+                   masks, F.lit(None))
+    return values.select("fingerprint", F.explode(finer).alias("at")).select("at.mask", "at.value", "fingerprint")
+
+
 def fingerprint_links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct values of ``fingerprint`` within ``most_bits`` bits.
 
     Not every near pair is a row, but any two near fingerprints are joined by a chain of rows.
+    Keys that lead to more than PART fingerprints are replaced by keys of more bits, so each
+    fingerprint has a fixed number of entries, however large the table is.  What is still
+    crowded under the finest keys is a dense group, and is searched part against part.
     """
-    cuts = [round(i * 64 / (most_bits + 1)) for i in range(most_bits + 2)]
-    blocks = F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", a).bitwiseAND(
-        (1 << (b - a)) - 1).alias("value")) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-    entries = fingerprints.select("fingerprint", F.explode(blocks).alias("at")).select("at.block", "at.value", "fingerprint")
-    parts = (entries.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1")
-             .select("block", "value", F.ceil(F.col("n") / PART).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")
+    masks: dict[int | None, list[int]] = {None: finer_masks(0, most_bits)}
+    entries, found = _keyed(fingerprints, masks), []
+    for level in range(1, KEY_LEVELS + 1):
+        # Entries alone under their key have no partner there.
+        sizes = stored(entries.groupBy("mask", "value").agg(F.count("*").alias("n")).where("n > 1"))
+        counted = entries.join(sizes, ["mask", "value"])
+        crowded = not sizes.where(F.col("n") > PART).isEmpty()
+        if level == KEY_LEVELS or not crowded:
+            found.append(counted)
+            break
+        found.append(counted.where(F.col("n") <= PART))
+        masks = {mask: finer_masks(mask, most_bits) for finer in masks.values() for mask in finer}
+        entries = _keyed(counted.where(F.col("n") > PART), masks)
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    dealt = reduce(DataFrame.unionByName, found).withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))
     # An entry of several parts is searched once for each pair of them, each pair in a place of its own.
-    dealt = entries.join(parts, ["block", "value"]).withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    keyed = dealt.select("block", "value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+    keyed = dealt.select("mask", "value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
                          "fingerprint", side.cast("int").alias("side"))
-    keys = ["block", "value", "first", "second"]
+    keys = ["mask", "value", "first", "second"]
     return keyed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_search_entries(most_bits), "a long, b long")
 
 

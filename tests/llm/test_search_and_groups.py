@@ -68,6 +68,27 @@ def test_near_fingerprints_are_grouped(spark, monkeypatch):
     assert got == groups_by_hand(values, 4)
 
 
+def test_many_fingerprints_with_a_common_block(spark):
+    # 5,000 values that agree on their lower 13 bits, some of them near each other, and a dense ball of 1,000.
+    chosen = np.random.default_rng(3)
+    values = chosen.integers(0, 2**51, 5000, dtype=np.uint64) << np.uint64(13) | np.uint64(77)
+    for i in range(4000, 5000):
+        values[i] = values[i % 700]
+        for bit in chosen.integers(0, 64, 4):
+            values[i] ^= np.uint64(1) << np.uint64(bit)
+    centre = values[0]
+    ball = np.array([centre ^ np.uint64(1 << int(a)) ^ np.uint64(1 << int(b)) for a, b in chosen.integers(0, 64, (1000, 2))])
+    values = np.concatenate([values, ball])
+    table = spark.createDataFrame([(i, int(v)) for i, v in enumerate(values.view(np.int64))], "doc_id long, fingerprint long")
+    got = {r.doc_id: r.component_id for r in simhash.near_duplicates(table).collect()}
+    group = np.arange(len(values))
+    for i, value in enumerate(values):
+        for other in np.unique(group[np.bitwise_count(values ^ value) <= 4]):
+            low, high = sorted((other, group[i]))
+            group[group == high] = low
+    assert got == dict(enumerate(group.tolist()))
+
+
 def test_fingerprints(spark):
     rows = [(1, "One two  THREE\nfour five"), (2, "one two three four five"), (3, "Éa"), (4, ""), (5, None), (6, " \t"), (7, "w " * 100_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
