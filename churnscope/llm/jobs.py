@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnscope.llm import (html_text, licenses, mixing, pieces, quality_crf, quality_rules, simhash, token_counts,
-                            url_rules, vector_search)
+from churnscope.llm import (fill_in_middle, html_text, licenses, mixing, pieces, quality_crf, quality_rules, shingle_groups,
+                            simhash, token_counts, url_rules, vector_search)
 from churnscope.llm.storing import stored
 from churnscope.sources.tables import read_table
 
@@ -100,3 +100,17 @@ def apply_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
     return quality_rules.judge(stored(quality_rules.with_measures(docs).drop("text"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def group_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with at least 85 % common shingles of five words, and the one of each that is kept."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return shingle_groups.near_duplicates(docs, percent=85).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def make_fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle example, and the digest of the text restored from it."""
+    docs = fill_in_middle.with_fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(n) for c, n in (
+        (F.col("example"), "output_sha256"), (fill_in_middle.restored_text(), "restored_sha256"))]
+    return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
