@@ -6,15 +6,16 @@ The lists give overlaps of sketches, and the k smallest hashes of two documents'
 estimate their similarity.  Pairs that pass are compared by all their shingles.
 
 Groups need links that hold them together, not all pairs.  First every document is compared
-with the document that leads most of its lists.  After that only documents outside the main
-group of a list look for partners there, the most similar first, until no list has a pair left
-that could still join two groups.
+with the one that leads most of its lists.  Documents outside the main group of a list then
+meet the others there, block by block, and estimates join groups into clusters that no near
+pair crosses.  Within a cluster, documents outside its main group are compared with all others
+by all their shingles.  Blocks only give the links that join two groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from math import ceil, comb, log
 
 import numpy as np
@@ -32,8 +33,8 @@ SIMILARITY = 80
 SKETCH = 64
 #: A near pair is passed over with about this probability where only sketches decide.
 MISSED = 1e-6
-#: Most documents on either side of a block of comparisons.
-PART = 2048
+#: About as many documents, and shingles of them, are on either side of a block of comparisons at most.
+PART, PART_SHINGLES = 2048, 1_000_000
 
 
 def shingle_set(text: str, words: int = SHINGLE_WORDS) -> set[bytes]:
@@ -67,9 +68,8 @@ def with_sketches(docs: DataFrame, percent: int, words: int) -> DataFrame:
         for batch in batches:
             rows = []
             for value in batch:
-                found = shingle_set(value.as_py() or "", words)
-                hashes = np.sort(np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found)))
-                rows.append((len(found), xxh3_128_digest(hashes.tobytes()), hashes[:SKETCH].tobytes(), hashes[:listed].view(np.int64)))
+                hashes = _hashes(value.as_py() or "", words)
+                rows.append((len(hashes), xxh3_128_digest(hashes.tobytes()), hashes[:SKETCH].tobytes(), hashes[:listed].view(np.int64)))
             types = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
                                              ["n_shingles", "digest", "sketch", "entries"])
@@ -81,6 +81,11 @@ def _row_key() -> Column:
     return F.xxhash64("key", "text")
 
 
+def _hashes(text: str, words: int) -> np.ndarray:
+    found = shingle_set(text, words)
+    return np.sort(np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found)))
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many hashes each left sketch has in common with each right one."""
     sizes = [np.array([len(s) for s in side]) for side in (left, right)]
@@ -115,39 +120,51 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _find_partners(percent: int, tries: int):
-    """Reads blocks sorted by key and yields, for every left document, the most similar ones of other groups."""
+def joining_pairs(near: np.ndarray, groups: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int]]:
+    """Near pairs (row, column) that join all groups which hang together, and no more than that takes."""
+    above: dict[int, int] = {}
+
+    def top(group: int) -> int:
+        while (upper := above.get(group, group)) != group:
+            above[group] = group = above.get(upper, upper)
+        return group
+
+    found = []
+    for i in np.flatnonzero(near.any(axis=1)).tolist():
+        columns = np.flatnonzero(near[i])
+        others, first = np.unique(groups[1][columns], return_index=True)
+        for other, j in zip(others.tolist(), columns[first].tolist()):
+            if (a := top(int(groups[0][i]))) != (b := top(other)):
+                above[b] = a
+                found.append((i, j))
+    return found
 
-    def search(block: pa.Table) -> pa.RecordBatch | None:
+
+def _search_blocks(percent: int, by_sketch: bool):
+    """Reads blocks sorted by key and yields links between groups, by estimate or by all shingles."""
+    least = np.array([max(least_common(size, percent), 1) for size in range(SKETCH + 1)])
+
+    def search(block: pa.Table) -> pa.RecordBatch:
         is_left = np.asarray(block["is_left"])
         sides = [block.filter(pa.array(is_left)), block.filter(pa.array(~is_left))]
         if not all(map(len, sides)):
-            return None
-        (left, right) = ([np.frombuffer(s.as_py(), np.uint64) for s in side["sketch"]] for side in sides)
-        common = overlaps(left, right)
+            return _links([], [])
         node, group, n = ([np.asarray(side[c]) for side in sides] for c in ("node", "component", "n_shingles"))
-        common[group[0][:, None] == group[1]] = 0
-        common[100 * np.minimum(n[0][:, None], n[1]) < percent * np.maximum(n[0][:, None], n[1])] = 0
-        for i, refused in enumerate(sides[0]["refused"].to_pylist()):
-            if refused:
-                common[i, np.isin(node[1], refused)] = 0
-        least = np.array([least_common(size, percent) for size in range(SKETCH + 1)])
-        sizes = [np.array([len(s) for s in side]) for side in (left, right)]
-        common[common < np.maximum(least[np.maximum(sizes[0][:, None], sizes[1])], 1)] = 0
-        found = ([], [])
-        for i in np.flatnonzero(common.any(axis=1)):
-            best = np.argsort(-common[i], kind="stable")[:tries]
-            best = best[common[i, best] > 0]
-            found[0].extend([node[0][i]] * len(best))
-            found[1].extend(node[1][best])
-        value = block["value"][0].as_py()
-        return pa.record_batch([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()),
-                                pa.array([value] * len(found[0]), pa.int64())], ["a", "b", "value"])
+        hashes = [[np.frombuffer(s.as_py(), np.uint64) for s in side["hashes"]] for side in sides]
+        common = overlaps(*hashes)
+        smaller, larger = (f(n[0][:, None], n[1]) for f in (np.minimum, np.maximum))
+        near = (group[0][:, None] != group[1]) & (100 * smaller >= percent * larger)
+        if by_sketch:
+            near &= common >= least[np.minimum(larger, SKETCH)]
+        else:
+            near &= 100 * common >= percent * (smaller + larger - common)
+        pairs = joining_pairs(near, group)
+        return _links([node[0][i] for i, _ in pairs], [node[1][j] for _, j in pairs])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None
         for batch in batches:
-            keys = np.column_stack([np.asarray(batch[c]) for c in ("value", "i", "j")])
+            keys = np.column_stack([np.asarray(batch[c]) for c in ("place", "i", "j")])
             borders = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
             for start, end in zip([0, *borders], [*borders, len(keys)]):
                 if held and tuple(keys[start]) != current:
@@ -158,34 +175,40 @@ def _find_partners(percent: int, tries: int):
         if held:
             yield search(pa.Table.from_batches(held))
 
-    return lambda batches: (found for found in run(batches) if found)
+    return run
+
+
+def _links(a: list, b: list) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def list_partners(lists: DataFrame, classes: DataFrame, groups: DataFrame, refused: DataFrame, percent: int, tries: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of entries of one list (``value``) that may be near and are in different groups.
+def outsiders_in_blocks(members: DataFrame, most_hashes: int | None = None) -> DataFrame:
+    """Deals ``members`` (``place``, ``node``, ``component``, ``n_shingles``) into blocks ``i``, ``j`` of their places.
 
-    Documents outside a list's largest group meet all its entries, in blocks.
+    Left ones are outside the largest group of their place; they meet all its members.  Places
+    with one group are left out.  Documents come with all their hashes, or at most ``most_hashes``.
     """
-    grouped = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = grouped.groupBy("value", "component").agg(F.count("*").alias("n"))
-    main = shares.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"),
-                                       F.sum("n").alias("n")).where("most < n")
-    parts = [F.ceil((F.col("n") - F.col("most")) / PART).cast("int").alias("p"), F.ceil(F.col("n") / PART).cast("int").alias("q")]
-    met = join_frequent(grouped, main.select("value", "main", *parts, F.col("n").alias("met")), ["value"], "met").where("main is not null")
-    refusals = refused.groupBy("a").agg(F.collect_set("b").alias("refused"))
-    known = (met.join(classes.select("node", "n_shingles", "sketch"), "node")
-             .join(refusals.withColumnRenamed("a", "node"), "node", "left"))
+    hashes = F.col("n_shingles") if most_hashes is None else F.least("n_shingles", F.lit(most_hashes))
+    shares = members.groupBy("place", "component").agg(F.count("*").alias("n"), F.sum(hashes).alias("size"))
+    main = shares.groupBy("place").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max(F.struct("n", "size")).alias("most"),
+                                       F.sum("n").alias("n"), F.sum("size").alias("size")).where("most.n < n")
+    parts = [F.greatest(F.ceil((F.col("n") - n) / PART), F.ceil((F.col("size") - size) / PART_SHINGLES), F.lit(1)).cast("int").alias(name)
+             for name, n, size in (("p", F.col("most.n"), F.col("most.size")), ("q", F.lit(0), F.lit(0)))]
+    met = join_frequent(members, main.select("place", "main", *parts, F.col("n").alias("met")), ["place"], "met").where("main is not null")
 
     def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str, is_left: bool) -> DataFrame:
-        return rows.select("value", F.pmod(F.xxhash64("node"), own_parts).cast("int").alias(own),
+        return rows.select("place", F.pmod(F.xxhash64("node"), own_parts).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)).alias(other), F.lit(is_left).alias("is_left"),
-                           "node", "component", "n_shingles", "sketch", F.col("refused") if is_left else F.lit(None).cast("array<long>").alias("refused"))
+                           "node", "component", "n_shingles").select("place", "i", "j", "is_left", "node", "component", "n_shingles")
 
-    outside = dealt(known.where("component <> main"), "i", "p", "j", "q", True)
-    blocks = outside.unionByName(dealt(known, "j", "q", "i", "p", False))
-    keys = ["value", "i", "j"]
-    return (blocks.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(_find_partners(percent, tries), "a long, b long, value long"))
+    return dealt(met.where("component <> main"), "i", "p", "j", "q", True).unionByName(dealt(met, "j", "q", "i", "p", False))
+
+
+def links_in_blocks(blocks: DataFrame, hashes: DataFrame, percent: int, by_sketch: bool) -> DataFrame:
+    """Links (``a``, ``b``) between groups that the blocks' documents give, with each one's ``hashes``."""
+    keys = ["place", "i", "j"]
+    return (blocks.join(hashes, "node").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(_search_blocks(percent, by_sketch), "a long, b long"))
 
 
 def leading_partners(lists: DataFrame) -> DataFrame:
@@ -200,8 +223,15 @@ def leading_partners(lists: DataFrame) -> DataFrame:
     return led.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("n", "leader")).alias("b"))
 
 
+def chosen_texts(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and the text of one document of each class in ``nodes``."""
+    rows = stored(classes.select("node", "row_key").join(nodes, "node", "leftsemi"))
+    rows = F.broadcast(rows) if rows.count() <= MOST_ROWS_SENT else rows
+    return docs.select(_row_key().alias("row_key"), "text").join(rows, "row_key").drop("row_key").dropDuplicates(["node"])
+
+
 def compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Adds ``near`` to pairs (``a``, ``b``): first by their sketches' union, then by all their shingles."""
+    """Those of the pairs (``a``, ``b``) that are near: first by their sketches' union, then by all their shingles."""
 
     @F.arrow_udf("boolean")
     def may_be_near(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -225,17 +255,18 @@ def compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int,
                 found.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.array(found, pa.bool_())
 
-    sides = [classes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("row_key").alias(f"row_{s}"),
-                            F.col("n_shingles").alias(f"n_{s}")) for s in "ab"]
+    sides = [classes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}")) for s in "ab"]
     sized = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    likely = stored(sized.where(may_be_near.asNondeterministic()("sketch_a", "sketch_b")).select("a", "b", "row_a", "row_b"))
-    rows = likely.select(F.explode(F.array("row_a", "row_b")).alias("row_key")).distinct()
-    rows = F.broadcast(rows) if likely.count() <= MOST_ROWS_SENT // 2 else rows
-    texts = stored(docs.select(_row_key().alias("row_key"), "text").join(rows, "row_key", "leftsemi").dropDuplicates(["row_key"]))
+    likely = stored(sized.where(may_be_near.asNondeterministic()("sketch_a", "sketch_b")).select("a", "b"))
+    texts = stored(chosen_texts(docs, classes, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
     for s in "ab":
-        likely = likely.join(texts.select(F.col("row_key").alias(f"row_{s}"), F.col("text").alias(f"text_{s}")), f"row_{s}")
-    near = likely.select("a", "b", is_near.asNondeterministic()("text_a", "text_b").alias("near"))
-    return stored(pairs.join(near, ["a", "b"], "left").select("a", "b", F.coalesce("near", F.lit(False)).alias("near")))
+        likely = likely.join(texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")), s)
+    return stored(likely.where(is_near.asNondeterministic()("text_a", "text_b")).select("a", "b"))
+
+
+def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds the ``component`` that ``links`` put each row's ``node`` into; a node without links is one of its own."""
+    return rows.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, words: int = SHINGLE_WORDS, key: str = "doc_id",
@@ -251,25 +282,23 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, words: int = SHI
     classes = stored(sets.where("n_shingles > 0").groupBy("digest").agg(
         F.min("key").alias("least"), F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("row_key", "n_shingles", "sketch", "entries")])
         .withColumn("node", F.monotonically_increasing_id()))
-    entries = classes.select("node", F.explode("entries").alias("value"))
+    entries = classes.select("node", "n_shingles", F.explode("entries").alias("value"))
     sizes = entries.groupBy("value").agg(F.count("*").alias("n_list")).where("n_list > 1")
     lists = stored(join_frequent(entries, sizes.withColumn("met", F.col("n_list")), ["value"], "met").where("n_list is not null"))
-    compared = [compare(leading_partners(lists), classes, docs, percent, words)]
-    tries = 1
-    while True:
-        all_pairs = reduce(DataFrame.unionByName, compared)
-        groups = stored(connected_components(all_pairs.where("near").select("a", "b")))
-        refused = all_pairs.where("not near").select("a", "b")
-        refused = refused.unionByName(refused.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        partners = stored(list_partners(lists, classes, groups, refused, percent, tries))
-        if partners.isEmpty():
-            break
-        pairs = partners.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        compared.append(compare(pairs, classes, docs, percent, words))
-        # Lists without a possible pair have none later either.
-        lists = stored(lists.join(partners.select("value").distinct(), "value", "leftsemi"))
-        tries *= 4
-    named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = compare(leading_partners(lists), classes, docs, percent, words)
+
+    sketches = classes.select("node", F.col("sketch").alias("hashes"))
+    grouped = with_groups(lists.select(F.col("value").alias("place"), "node", "n_shingles"), links)
+    likely = stored(links_in_blocks(outsiders_in_blocks(grouped, SKETCH), sketches, percent, by_sketch=True))
+
+    # What estimates join is compared by all shingles; other documents are done.
+    clusters = with_groups(classes.select("node", "n_shingles"), links.unionByName(likely)).withColumnRenamed("component", "place")
+    blocks = stored(outsiders_in_blocks(with_groups(clusters, links)))
+    hashed = F.arrow_udf(lambda texts: pa.array([_hashes(t.as_py() or "", words).tobytes() for t in texts], pa.binary()), "binary")
+    shingles = stored(chosen_texts(docs, classes, blocks.select("node").distinct()).select("node", hashed("text").alias("hashes")))
+    links = links.unionByName(stored(links_in_blocks(blocks, shingles, percent, by_sketch=False)))
+
+    named = with_groups(classes, links)
     least = named.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("members")).where("members > 1")
     found = named.join(least, "component").select("digest", "component_id", F.col("copies").alias("met"))
     return join_frequent(sets.select("key", "n_shingles", "digest"), found, ["digest"], "met").select(
