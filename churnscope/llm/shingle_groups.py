@@ -264,9 +264,16 @@ def compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int,
     return stored(likely.where(is_near.asNondeterministic()("text_a", "text_b")).select("a", "b"))
 
 
-def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Adds the ``component`` that ``links`` put each row's ``node`` into; a node without links is one of its own."""
-    return rows.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+def followers(links: DataFrame) -> DataFrame:
+    """``component`` of each ``node`` in links that lead every ``a`` to one ``b``: the document it follows, or itself if others follow it."""
+    led = links.select(F.col("b").alias("node"), F.col("b").alias("component"), F.lit(True).alias("leads"))
+    both = led.unionByName(links.select(F.col("a").alias("node"), F.col("b").alias("component"), F.lit(False).alias("leads")))
+    return both.groupBy("node").agg(F.max_by("component", "leads").alias("component"))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Adds each row's ``component`` by its ``node``; a node without a group is one of its own."""
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, words: int = SHINGLE_WORDS, key: str = "doc_id",
@@ -286,19 +293,20 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY, words: int = SHI
     sizes = entries.groupBy("value").agg(F.count("*").alias("n_list")).where("n_list > 1")
     lists = stored(join_frequent(entries, sizes.withColumn("met", F.col("n_list")), ["value"], "met").where("n_list is not null"))
     links = compare(leading_partners(lists), classes, docs, percent, words)
+    groups = stored(followers(links))
 
     sketches = classes.select("node", F.col("sketch").alias("hashes"))
-    grouped = with_groups(lists.select(F.col("value").alias("place"), "node", "n_shingles"), links)
+    grouped = with_groups(lists.select(F.col("value").alias("place"), "node", "n_shingles"), groups)
     likely = stored(links_in_blocks(outsiders_in_blocks(grouped, SKETCH), sketches, percent, by_sketch=True))
 
     # What estimates join is compared by all shingles; other documents are done.
-    clusters = with_groups(classes.select("node", "n_shingles"), links.unionByName(likely)).withColumnRenamed("component", "place")
-    blocks = stored(outsiders_in_blocks(with_groups(clusters, links)))
+    clusters = connected_components(links.unionByName(likely)).withColumnRenamed("component", "place")
+    blocks = stored(outsiders_in_blocks(with_groups(clusters.join(classes.select("node", "n_shingles"), "node"), groups)))
     hashed = F.arrow_udf(lambda texts: pa.array([_hashes(t.as_py() or "", words).tobytes() for t in texts], pa.binary()), "binary")
     shingles = stored(chosen_texts(docs, classes, blocks.select("node").distinct()).select("node", hashed("text").alias("hashes")))
     links = links.unionByName(stored(links_in_blocks(blocks, shingles, percent, by_sketch=False)))
 
-    named = with_groups(classes, links)
+    named = with_groups(classes, connected_components(links))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("copies").alias("members")).where("members > 1")
     found = named.join(least, "component").select("digest", "component_id", F.col("copies").alias("met"))
     return join_frequent(sets.select("key", "n_shingles", "digest"), found, ["digest"], "met").select(
