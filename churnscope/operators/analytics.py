@@ -110,14 +110,18 @@ def churn_rate_report(df: DataFrame, column: str, label: str = "Churn",
 
 
 def exact_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, n, q) with the exact quartiles of each group's non-null values.
-
-    Values between two ranks are interpolated at p * (n - 1).  Equal values are counted before
-    they are sorted, and ranks come from prefix sums over the sorted counts, so no task holds
-    all distinct values of a group.
-    """
+    """(group, n, q) with the exact quartiles of each group's non-null values."""
     counts = (rows.where(_c(value).isNotNull()).groupBy(_c(group).alias("g"), _c(value).alias("v"))
               .agg(F.count(F.lit(1)).alias("n")))
+    return quartiles_of_counts(counts).withColumnRenamed("g", group)
+
+
+def quartiles_of_counts(counts: DataFrame) -> DataFrame:
+    """(g, n, q) with the quartiles of each group ``g`` from its distinct values ``v`` and their counts ``n``.
+
+    Values between two ranks are interpolated at p * (n - 1).  Ranks come from prefix sums over
+    the sorted counts, so no task holds all distinct values of a group.
+    """
     ranked = prefix_sums(counts, [F.asc("g"), F.asc("v")], ["n"])
     groups = ranked.groupBy("g").agg(F.min("n_before").alias("start"), F.sum("n").alias("total"))
     first = F.col("n_before") - F.col("start")
@@ -129,7 +133,7 @@ def exact_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
     ends = [at(end(place)).alias(f"{name}{i}") for i, place in enumerate(places)
             for name, end in (("lo", F.floor), ("hi", F.ceil))]
     found = ranked.join(groups, "g").groupBy("g", "total").agg(*ends)
-    return found.select(F.col("g").alias(group), F.col("total").alias("n"), F.array(*[
+    return found.select("g", F.col("total").alias("n"), F.array(*[
         F.when(F.col(f"lo{i}") == F.col(f"hi{i}"), F.col(f"lo{i}")).otherwise(
             (F.ceil(place) - place) * F.col(f"lo{i}") + (place - F.floor(place)) * F.col(f"hi{i}"))
         for i, place in enumerate(places)]).alias("q"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnscope.functions.formatting import fixed, money_text, or_na, percent_text
 from churnscope.operators import analytics as A
+from churnscope.operators.dashboard import dashboard_panels
 from churnscope.schema import LABEL, NUMERIC_COLUMNS, SERVICES, STRING_FEATURES
 from churnscope.sources.tables import read_table
 
@@ -58,6 +59,11 @@ def kpi_cards(spark: SparkSession, base_dir: str, selection: dict | None = None)
         or_na(money_text(F.col("avg_total"), 0), F.col("avg_total")).alias("avg_total"))
 
 
+def refresh_dashboard(spark: SparkSession, base_dir: str, selection: dict | None = None) -> DataFrame:
+    """The data of all aggregate dashboard panels for the customers in the selected segments."""
+    return dashboard_panels(A.filter_segments(customers(spark, base_dir), selection or DEFAULT_SELECTION))
+
+
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.value_counts(customers(spark, base_dir), "PaymentMethod")
 

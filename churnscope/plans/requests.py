@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnscope.functions.labels import churn_flag, churn_label, risk_level
+from churnscope.operators.drift import distances
 from churnscope.operators.requests import check_domains as domain_report
 from churnscope.operators.requests import clean_rows, parse_requests
 from churnscope.operators.scoring import ScoringModel, load_active_model, with_probability
-from churnscope.schema import FEATURES
+from churnscope.schema import DOUBLE_FEATURES, FEATURES, STRING_FEATURES
 from churnscope.session import work_path
 from churnscope.sources.tables import read_table
 
@@ -69,6 +70,14 @@ def served_prediction_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         F.try_divide(total(left & churn), total(left)).alias("recall"))
 
 
+def request_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the features in each client's valid requests have moved from those of the customer base."""
+    parsed = parse_requests(requests(spark, base_dir).select("client", "body"))
+    found = distances(parsed, read_table(spark, base_dir, "subscribers"), levels=[*STRING_FEATURES, "SeniorCitizen"],
+                      numbers=["tenure", *DOUBLE_FEATURES], group="client")
+    return found.select("client", "feature", F.col("n").alias("n_requests"), F.col("n_reference").alias("n_customers"), "distance")
+
+
 def prediction_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scoring API's JSON reply for every valid request (duplicates included)."""
     model = load_active_model(spark, base_dir)
