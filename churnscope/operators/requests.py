@@ -112,12 +112,13 @@ def clean_rows(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
     stored rows are not all identical).  Conflicts are found on the distinct rows, so
     exact copies - however many - are combined map-side before any shuffle; the per-id
     version count is joined back (adaptive execution splits a hot id).  Clean output holds
-    each passing row once; the quarantine keeps every rejected input row with its reasons.
+    each passing row once; the quarantine keeps every rejected input row with ``failed_checks``:
+    the columns at fault in table order, then ``conflicting_id``.
     """
     cols = df.columns
     versions = df.distinct()
     per_id = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    checks = F.transform(domain_failures(df), lambda x: F.concat_ws(":", x["reason"], x["column_name"]))
+    checks = F.transform(domain_failures(df), lambda x: x["column_name"])
     flagged = df.withColumn("_checks", checks).join(per_id, key, "left")
     reasons = F.when(F.col("_versions") > 1, F.array_append(F.col("_checks"), F.lit("conflicting_id"))) \
         .otherwise(F.col("_checks"))

@@ -1,11 +1,16 @@
 """Decoding of uploaded files against contents made up for the test."""
 
 import io
+from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from churnscope.operators.requests import clean_rows
+from churnscope.plans import uploads
+from churnscope.schema import CUSTOMER_SCHEMA, DOMAINS
 from churnscope.sources.uploads import decode_uploads, long_cells, read_content
 
 LONG = "x" * 100_000
@@ -32,7 +37,7 @@ def test_rows_of_readable_files(name):
 
 def test_a_bad_file_does_not_stop_the_others(spark):
     stored = io.BytesIO()
-    pq.write_table(pa.table({"id": [7], "charge": [1.5], "gender": [None]}), stored)
+    pq.write_table(pa.table({"id": [7], "charge": [1.5], "exact": [Decimal("74.50")], "day": [date(2026, 1, 2)], "gender": [None]}), stored)
     files = {**{n: c for n, (c, _) in READ.items()}, **REFUSED, "t.parquet": stored.getvalue()}
     table = spark.createDataFrame(list(enumerate(files.items())), "file_id long, f struct<file_name: string, content: binary>").select("file_id", "f.*")
     rows, status = decode_uploads(table)
@@ -40,4 +45,23 @@ def test_a_bad_file_does_not_stop_the_others(spark):
     assert {n for n, r in found.items() if r.status == "refused"} == set(REFUSED)
     assert all(found[n].reason for n in REFUSED) and len(found) == len(files)
     cells = {(r.column_name, r.value) for r in long_cells(rows).where(f"file_id = {len(files) - 1}").collect()}
-    assert cells == {("id", "7"), ("charge", "1.5"), ("gender", None)}
+    assert cells == {("id", "7"), ("charge", "1.5"), ("exact", "74.50"), ("day", "2026-01-02"), ("gender", None)}
+
+
+def test_only_the_formats_of_a_job_are_read(spark, tmp_path):
+    stored = io.BytesIO()
+    pq.write_table(pa.table({"a": [1]}), stored)
+    files = [(1, "a.csv", b"a\n1\n"), (2, "b.parquet", stored.getvalue()), (3, "c.CSV", b"a\n\"x")]
+    spark.createDataFrame(files, "file_id long, file_name string, content binary").write.parquet(str(tmp_path / "upload_files.parquet"))
+    found = uploads.read_uploads(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in found] == [(1, 1, "a", "1")]
+    status = {r.file_id: (r.status, bool(r.reason)) for r in spark.read.parquet(str(tmp_path / "out/status.parquet")).collect()}
+    assert status == {1: ("read", False), 2: ("refused", True), 3: ("refused", True)}
+
+
+def test_rejected_customers_name_their_failed_checks(spark):
+    good = {c: v[0] for c, v in DOMAINS.items()} | {"tenure": 1, "MonthlyCharges": 20.0, "TotalCharges": 20.0, "Churn": None}
+    rows = [{"id": 1} | good, {"id": 2} | good | {"gender": None, "tenure": 73, "Churn": "yes"}, {"id": 3} | good, {"id": 3} | good | {"tenure": 2}]
+    _, rejected = clean_rows(spark.createDataFrame([tuple(r[f.name] for f in CUSTOMER_SCHEMA) for r in rows], CUSTOMER_SCHEMA))
+    found = sorted((r.id, r.failed_checks) for r in rejected.collect())
+    assert found == [(2, ["gender", "tenure", "Churn"]), (3, ["conflicting_id"]), (3, ["conflicting_id"])]
