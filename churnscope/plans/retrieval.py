@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from churnscope.operators import retrieval as R
+from churnscope.operators import growing_index, retrieval as R
 from churnscope.operators.numbering import index_rows, prefix_sums
 from churnscope.functions.vectors import cosine
 from churnscope.session import work_path
@@ -121,6 +121,34 @@ def build_knowledge_index(spark: SparkSession, base_dir: str, index_root: str |
     return spark.read.parquet(target)
 
 
+def _newest(rows: DataFrame, name: str, order: list[str], values: list[str]) -> DataFrame:
+    """One row per ``name``: that with the greatest ``order``."""
+    newest = rows.groupBy(name).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("v"))
+    return newest.select(F.col(name).alias("source"), "v.*")
+
+
+def refresh_knowledge_index(spark: SparkSession, base_dir: str, index_root: str | None = None) -> DataFrame:
+    """Brings the index of the knowledge folder's text files up to date with what happened to them since.
+
+    Unless ``index_root`` has an index, one is built from the stored folder first.  The last
+    change of each file counts.  Returns all chunks of the final folder; ``embedded_now`` marks
+    those whose text the index did not hold before.
+    """
+    index_root = index_root or f"{work_path(spark, 'growing_index', base_dir)}/{uuid.uuid4().hex[:12]}"
+    if growing_index.latest_version(spark, index_root) is None:
+        folder = read_table(spark, base_dir, "kb_documents").where(F.col("file_name").endswith(".txt"))
+        growing_index.refresh(spark, index_root, _newest(folder, "file_name", ["modified_at", "doc_id"], ["content"])
+                              .withColumn("deleted", F.lit(False)))
+    changes = read_table(spark, base_dir, "kb_changes").where(
+        F.col("file_name").endswith(".txt") & F.col("action").isin("written", "deleted"))
+    last = _newest(changes, "file_name", ["changed_at", "change_id"], ["action", "content"])
+    before = growing_index.latest_version(spark, index_root)
+    version = growing_index.refresh(spark, index_root, last.withColumn("deleted", F.col("action") == "deleted"))
+    added = F.col("embedded") & (F.col("version") == version) & F.lit(version != before)
+    return growing_index.read_chunks(spark, index_root, version).select(
+        F.concat("source", F.lit("#"), "chunk_id").alias("entry_id"), "source", "chunk_id", "text", "embedding", added.alias("embedded_now"))
+
+
 def _questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "user_questions")
 
