@@ -10,6 +10,7 @@ in its own best container, is read from that.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -43,25 +44,52 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 SURROUNDING = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay popup promo "
                         "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that also stand in names of articles' parts, such as share-price or related-work.  They only count
+#: in names that have no other words than these and the marks above.
+AMBIGUOUS = frozenset("banner menu modal notice overlay promo related replies respond share sharing signup social sponsor subscribe widget".split())
+PLAIN_WORDS = frozenset("all and area article articles bar block bottom box btn button buttons column container content div email footer form group "
+                        "header icons inner item items left line link links list main media more news outer panel post posts right row section "
+                        "site slot stories story text this title to top us wrap wrapper".split())
 #: Those of them whose text is never the article, however long it is.
 NEVER_ARTICLE = frozenset("ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr replies respond".split())
 #: Words in a class, id or role that mark an article.
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# A quote only opens a value after an equals sign; elsewhere it is a character like any other.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _WORDS = re.compile(r"[a-z]+")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+
+
+def read_attributes(text: str) -> tuple[list[str], bool]:
+    """The lower-cased names in an element's class, id, role and itemprop, and whether it is hidden."""
+    names, hidden = [], False
+    for name, double, single, bare in _ATTRIBUTE.findall(text):
+        name, value = name.lower(), double or single or bare
+        if name in ("class", "id", "role", "itemprop"):
+            names += value.lower().split()
+        hidden |= name == "hidden" or name == "style" and bool(_NOT_SHOWN.search(value)) or name == "aria-hidden" and value.lower() == "true"
+    return names, hidden
+
+
+def marks_of(name: str) -> set[str]:
+    """Words by which a name marks an element; a page that has-sidebar is none."""
+    words = _WORDS.findall(name)
+    marks = {w for before, w in zip(["", *words], words) if before not in ("has", "with", "no")}
+    if marks & AMBIGUOUS and not all(w in SURROUNDING or w in PLAIN_WORDS for w in words):
+        marks -= AMBIGUOUS
+    return marks
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "bonus", "dropped", "doubtful", "foreign", "depth", "size", "linked", "titles", "level", "start", "end")
+    __slots__ = ("tag", "parent", "block", "path", "bonus", "dropped", "doubtful", "foreign", "depth", "size", "linked", "titles", "level", "start", "end")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int):
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
-        words = _WORDS.findall(names)
-        # A page that has-sidebar is none.
-        marks = {w for before, w in zip(["", *words], words) if before not in ("has", "with", "no")}
+        names, hidden = read_attributes(attributes) if attributes else ([], False)
+        words = _WORDS.findall(" ".join(names))
+        marks = set().union(*map(marks_of, names))
+        self.block = parent.block if tag in INLINE and parent else self  # the nearest one that is not inline
         self.tag, self.parent, self.start, self.end = tag, parent, start, None
         label = f"{parent.path if parent else 0}>{tag}.{'.'.join(words)}"
         self.path = xxh64_intdigest(label.encode()) >> 1
@@ -69,7 +97,7 @@ class Element:
         self.size = self.linked = self.titles = 0  # characters: all, in links, in headings
         self.level = int(tag[1]) if tag in HEADINGS else 7  # of the highest heading within
         self.bonus = 500 * (tag == "article") + 300 * (tag == "main") + 200 * bool(marks & ARTICLE_WORDS)
-        self.dropped = bool(parent and parent.dropped) or tag in DROPPED or bool(attributes and _HIDDEN.search(attributes))
+        self.dropped = bool(parent and parent.dropped) or tag in DROPPED or hidden
         # Whether these surround the article or hold it shows when the whole page is read.
         self.doubtful = tag == "form" or tag not in ("html", "body", "main") and bool(marks & SURROUNDING)
         self.foreign = bool(parent and parent.foreign) or tag not in ("html", "body", "main") and bool(marks & NEVER_ARTICLE)
@@ -116,7 +144,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     """
     root = Element("", "", None, 0)
     elements, stack, blocks, pieces = [root], [root], [], []
-    owner, headed = root, False
+    owner, is_open = root, Counter()  # how many elements of each tag are open
 
     def close_block() -> None:
         nonlocal pieces
@@ -127,9 +155,12 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
     def pop_to(index: int) -> None:
         for element in stack[index:]:
             element.end = len(blocks)
+            is_open[element.tag] -= 1
         del stack[index:]
 
     def close(wanted: frozenset | set, within: frozenset) -> bool:
+        if not any(is_open[tag] > 0 for tag in wanted):
+            return False
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in wanted:
                 if stack[i].tag not in INLINE:
@@ -147,11 +178,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
         top = stack[-1]
         if top.dropped or not text:
             return
-        if headed and not any(e.tag in HEADINGS for e in stack[-8:]):
+        if is_open["header"] > 0 and not any(e.tag in HEADINGS for e in stack[-8:]):
             return
         text = unescape(text)
         if not pieces:
-            owner = next(e for e in reversed(stack) if e.tag not in INLINE)
+            owner = top.block
         pieces.append((text, top))
         if not text.isspace():
             top.size += len(text)
@@ -160,7 +191,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
 
     at = 0
     scopes = frozenset({"table", "td", "th", "button", "object", "caption"})
-    while match := _TAG.search(html, at):
+    last = html.rfind(">") + 1  # what follows has no whole tag
+    while match := _TAG.search(html, at, last):
         add(html[at:match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
@@ -188,7 +220,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
             else:
                 stack.append(Element(tag, match[3], stack[-1], len(blocks)))
                 elements.append(stack[-1])
-        headed = any(e.tag == "header" for e in stack)
+                is_open[tag] += 1
     add(html[at:])
     close_block()
     pop_to(0)
@@ -241,7 +273,7 @@ def extract(html: str, path: int | None = None) -> str:
     agreed = [e for e in elements if e.path == path and not e.dropped]
     best = own[0][1]
     # A page that marks no container of its own is one whole body, of which the article may be half.
-    least = 0.5 if best.tag in ("", "html", "body") else 0.9
+    least = 0.5 if best.tag in ("", "html", "body") else 1
     if sum(e.size for e in agreed) < least * best.size:
         agreed = [best]
     spans, last = [], 0

@@ -1,5 +1,7 @@
 """Article texts and address rules of web pages."""
 
+import time
+
 from churnscope.llm import html_text, url_rules
 
 # Invented pages of one template: the article, and all that may surround it.
@@ -58,6 +60,29 @@ def test_no_part_of_an_article_is_left_out():
         assert html_text.extract(page, path) == "\n\n".join(["Title"] + [" ".join(["text"] * 60)] * 3)
 
 
+def test_attributes_that_only_look_like_marks():
+    # Invented pages; whatever the paragraph's attributes say, its text belongs to the article.
+    rest, whole = "<p>" + "more " * 30 + "</p>", " ".join(["more"] * 30)
+    for attributes in ('title="the hidden valley"', 'class="share-price"', 'id="related-work"', "title=it's", 'title="5" tall"', "data-x='>' class=a"):
+        assert html_text.extract(f"<body><article><p {attributes}>Kept, isn't it?</p>{rest}</article></body>") == f"Kept, isn't it?\n\n{whole}", attributes
+    for attributes in ("hidden", 'class="x hidden-xs" style="color:red; display: none"', "aria-hidden=true", "class='related posts'", 'class="social-share"'):
+        assert html_text.extract(f"<body><article><div {attributes}>Not kept.</div>{rest}</article></body>") == whole, attributes
+
+
+def test_a_host_path_never_cuts_an_article():
+    text, end = "<p>" + "text " * 94 + "</p>", "<p>" + "ends " * 6 + "</p>"
+    page = f"<body><article><div class='text'>{text}</div>{end}</article></body>"
+    inner = [e.path for e in html_text.parse(page)[0] if e.tag == "div"][0]
+    assert html_text.extract(page, inner).endswith("ends")
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for part in ("<div>", "<p ", '<a href="x ', "<b>x", "<li><div>x"):
+        start = time.process_time()
+        html_text.extract(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 20, part
+
+
 def test_longest_rule_wins(spark):
     cases = {
         "http://shop.net/": ("shop.net", "/", "net/", "block"),
