@@ -69,7 +69,7 @@ def with_sketches(docs: DataFrame, percent: int, words: int) -> DataFrame:
             rows = []
             for value in batch:
                 hashes = _hashes(value.as_py() or "", words)
-                rows.append((len(hashes), xxh3_128_digest(hashes.tobytes()), hashes[:SKETCH].tobytes(), hashes[:listed].view(np.int64)))
+                rows.append((len(hashes), xxh3_128_digest(hashes.tobytes()), _short(hashes).tobytes(), hashes[:listed].view(np.int64)))
             types = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
                                              ["n_shingles", "digest", "sketch", "entries"])
@@ -86,6 +86,11 @@ def _hashes(text: str, words: int) -> np.ndarray:
     return np.sort(np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found)))
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """A sketch of sorted hashes: the upper halves of the smallest ones, which have the same order."""
+    return (hashes[:SKETCH] >> np.uint64(32)).astype(np.uint32)
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many hashes each left sketch has in common with each right one."""
     sizes = [np.array([len(s) for s in side]) for side in (left, right)]
@@ -150,7 +155,7 @@ def _search_blocks(percent: int, by_sketch: bool):
         if not all(map(len, sides)):
             return _links([], [])
         node, group, n = ([np.asarray(side[c]) for side in sides] for c in ("node", "component", "n_shingles"))
-        hashes = [[np.frombuffer(s.as_py(), np.uint64) for s in side["hashes"]] for side in sides]
+        hashes = [[np.frombuffer(s.as_py(), np.uint32 if by_sketch else np.uint64) for s in side["hashes"]] for side in sides]
         common = overlaps(*hashes)
         smaller, larger = (f(n[0][:, None], n[1]) for f in (np.minimum, np.maximum))
         near = (group[0][:, None] != group[1]) & (100 * smaller >= percent * larger)
@@ -238,9 +243,9 @@ def compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int,
         for lefts, rights in batches:
             found = []
             for a, b in zip(lefts, rights):
-                a, b = (np.frombuffer(s.as_py(), np.uint64) for s in (a, b))
+                a, b = (np.frombuffer(s.as_py(), np.uint32) for s in (a, b))
                 union = np.union1d(a, b)[:SKETCH]
-                common = np.intersect1d(a, b, assume_unique=True)
+                common = np.intersect1d(a, b)
                 found.append(int(np.searchsorted(common, union[-1], "right")) >= least_common(len(union), percent))
             yield pa.array(found, pa.bool_())
 

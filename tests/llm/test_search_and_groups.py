@@ -102,7 +102,9 @@ def test_fingerprints(spark):
     assert simhash.near_duplicates(simhash.with_fingerprint(table.limit(0))).count() == 0
 
 
-def test_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_a_task", [500_000, 40])
+def test_long_chain_is_one_component(spark, monkeypatch, links_a_task):
+    monkeypatch.setattr(components, "LINKS_A_TASK", links_a_task)
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 901), (901, 901)], "a long, b long"))
     got = dict(map(tuple, components.connected_components(links).collect()))
     assert got == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900}
