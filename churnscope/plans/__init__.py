@@ -15,9 +15,9 @@ def sql_text(name: str) -> str | None:
     if not path.is_file():
         return None
     text = path.read_text()
-    for part in ("parsed_requests", "score_rows"):
-        marker = "{{" + part + "}}"
+    for part in ("_parsed_requests", "_score_rows", "clean_subscribers"):
+        marker = "{{" + part.lstrip("_") + "}}"
         if marker in text:
-            shared = resources.files("churnscope.plans").joinpath("sql", f"_{part}.sql").read_text()
+            shared = resources.files("churnscope.plans").joinpath("sql", f"{part}.sql").read_text()
             text = text.replace(marker, shared.strip())
     return text
