@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from churnscope.operators import growing_index, retrieval as R
-from churnscope.operators.numbering import index_rows, prefix_sums
+from churnscope.operators.numbering import index_rows, number_rows, prefix_sums
 from churnscope.functions.vectors import cosine
 from churnscope.session import work_path
 from churnscope.sources.tables import read_table
@@ -183,6 +183,22 @@ def check_relevance(spark: SparkSession, base_dir: str, cutoff: float = CUTOFF)
         .select("question_id", F.coalesce("hit", F.lit(False)).alias("relevant"))
 
 
+def knowledge_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions that the stored entries do not answer, most often unanswered first.
+
+    Questions are the same if they differ in case and white space only.  Rows without a vector
+    are left out, as nothing is known about them.
+    """
+    asked = _questions(spark, base_dir).where("embedding is not null").select("question_id", "asked_at", F.trim(
+        F.regexp_replace(F.lower("text"), r"(?U)[\s\x{1c}-\x{1f}]+", " ")).alias("question"))
+    judged = asked.join(check_relevance(spark, base_dir), "question_id")
+    unanswered = ~F.col("relevant")
+    gaps = judged.groupBy("question").agg(F.count("*").alias("n_asked"), F.count_if(unanswered).alias("n_unanswered"),
+                                          F.max(F.when(unanswered, F.col("asked_at"))).alias("last_asked_at")).where("n_unanswered > 0")
+    return number_rows(gaps, [F.desc("n_unanswered"), F.asc("question")], "rank").select(
+        "rank", "question", "n_asked", "n_unanswered", "last_asked_at")
+
+
 def cosine_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cosine of each question with each of its nearest entries."""
     pairs = knn_join(spark, base_dir)

@@ -59,3 +59,13 @@ def test_embedded_questions_and_cosines(spark, sf001):
     for r in found:
         a, b = asked[r.question_id], entries[r.entry_id]
         assert abs(r[-1] - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-6
+
+
+def test_unanswered_questions_are_ranked(spark, sf001):
+    relevant = {r.question_id: r.relevant for r in retrieval.check_relevance(spark, sf001).collect()}
+    asked = {}
+    for r in read_table(spark, sf001, "user_questions").where("embedding is not null").collect():
+        asked.setdefault(" ".join(r.text.lower().split()), []).append((relevant[r.question_id], r.asked_at))
+    gaps = [(-sum(not ok for ok, _ in rows), q.encode(), q, rows) for q, rows in asked.items() if not all(ok for ok, _ in rows)]
+    expected = [(i, q, len(rows), -n, max(at for ok, at in rows if not ok)) for i, (n, _, q, rows) in enumerate(sorted(gaps), 1)]
+    assert expected and sorted(map(tuple, retrieval.knowledge_gaps(spark, sf001).collect())) == expected
