@@ -83,26 +83,38 @@ def embed_texts(df: DataFrame, text: str = "text", out: str = "embedding", dim:
 # ---------------------------------------------------------------- nearest entries
 
 
-def _merge_topk(best_d, best_e, d, ents, k):
-    """Keeps the k smallest (distance, entry_id) per row of two candidate sets."""
-    all_d = np.concatenate([best_d, d], axis=1)
-    all_e = np.concatenate([best_e, np.broadcast_to(ents, d.shape)], axis=1)
-    keep = min(k, all_d.shape[1])
-    idx = np.argpartition(all_d, keep - 1, axis=1)[:, :keep]
-    kth = np.take_along_axis(all_d, idx, axis=1).max(axis=1)
-    new_d = np.take_along_axis(all_d, idx, axis=1)
-    new_e = np.take_along_axis(all_e, idx, axis=1)
-    tied = np.nonzero((all_d <= kth[:, None]).sum(axis=1) > keep)[0]
-    tied_rows = set(tied.tolist())
-    for r in range(all_d.shape[0]):
-        if r in tied_rows:
-            cand = np.nonzero(all_d[r] <= kth[r])[0]
-            cand = cand[np.lexsort((all_e[r][cand].astype(str), all_d[r][cand]))][:keep]
-            new_d[r], new_e[r] = all_d[r][cand], all_e[r][cand]
-        else:
-            order = np.lexsort((new_e[r].astype(str), new_d[r]))
-            new_d[r], new_e[r] = new_d[r][order], new_e[r][order]
-    return new_d, new_e
+def _first_of_each(rows: np.ndarray, distances: np.ndarray, names: np.ndarray, k: int):
+    """The k smallest (distance, name) of every row number, in order."""
+    order = np.lexsort((names.astype(str), distances, rows))
+    rows, distances, names = rows[order], distances[order], names[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[first], distances[first], names[first]
+
+
+def _nearest_of_block(queries: np.ndarray, entries: np.ndarray, names: np.ndarray, k: int, slice_rows: int):
+    """(query number, distance, entry name) of the k nearest entries of every query.
+
+    A matrix product gives all distances but for rounding.  Entries that it places within the k
+    nearest, or as near as its error allows, are measured exactly.  Vectors with NaN come last.
+    """
+    found = np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=object)
+    limit = np.full(len(queries), np.inf)  # no entry further away can be among the k nearest
+    lengths = (queries ** 2).sum(axis=1)
+    for lo in range(0, len(entries), slice_rows):
+        part = entries[lo:lo + slice_rows]
+        rough = _squared_distances(queries, part)
+        error = 1e-9 * (lengths + np.fmax.reduce((part ** 2).sum(axis=1)))
+        if len(part) >= k:
+            limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1] + error)
+        rows, columns = np.nonzero(~(rough > (limit + error)[:, None]))
+        # Squared differences summed dimension by dimension, in the order Spark's array
+        # aggregate uses, so distances match the column expression exactly.
+        distances = np.zeros(len(rows))
+        for j in range(queries.shape[1]):
+            distances += (queries[rows, j] - part[columns, j]) ** 2
+        new = rows, distances, names[lo + columns]
+        found = _first_of_each(*(np.concatenate(pair) for pair in zip(found, new)), k)
+    return found
 
 
 def _block_topk(k: int, slice_rows: int = 1024):
@@ -113,20 +125,11 @@ def _block_topk(k: int, slice_rows: int = 1024):
             fitting = entries[entries["embedding"].map(len) == size]
             if fitting.empty:
                 continue
-            q_vecs = np.stack(alike["embedding"].to_numpy()).astype(np.float64)
-            best_d, best_e = np.full((len(alike), 0), np.inf), np.empty((len(alike), 0), dtype=object)
-            for lo in range(0, len(fitting), slice_rows):
-                part = fitting.iloc[lo:lo + slice_rows]
-                vecs = np.stack(part["embedding"].to_numpy()).astype(np.float64)
-                # Squared differences summed dimension by dimension, in the order Spark's
-                # array aggregate uses, so distances match the column expression exactly.
-                d = np.zeros((len(alike), len(part)))
-                for j in range(size):
-                    diff = q_vecs[:, j][:, None] - vecs[:, j][None, :]
-                    d += diff * diff
-                best_d, best_e = _merge_topk(best_d, best_e, d, part["entry_id"].to_numpy(dtype=object), k)
-            parts.append(pd.DataFrame({"qid": np.repeat(alike["qid"].to_numpy(), best_d.shape[1]),
-                                       "entry_id": best_e.ravel(), "distance": best_d.ravel()}))
+            rows, distances, names = _nearest_of_block(
+                np.stack(alike["embedding"].to_numpy()).astype(np.float64),
+                np.stack(fitting["embedding"].to_numpy()).astype(np.float64),
+                fitting["entry_id"].to_numpy(dtype=object), k, slice_rows)
+            parts.append(pd.DataFrame({"qid": alike["qid"].to_numpy()[rows], "entry_id": names, "distance": distances}))
         return pd.concat(parts) if parts else pd.DataFrame({"qid": [], "entry_id": [], "distance": []})
     return run
 

@@ -9,6 +9,7 @@ import shutil
 import tempfile
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,19 @@ def test_knn_is_the_same_in_small_blocks(spark):
     assert sorted(R.knn_join(q, c, 3, block=5).collect()) == whole
 
 
+def test_nearest_of_block_is_exact_with_ties_and_odd_vectors():
+    rng = np.random.default_rng(7)
+    queries, entries = rng.normal(size=(50, 16)), rng.normal(size=(700, 16)) * rng.choice([1, 1e3], size=(700, 1))
+    entries[100:300] = entries[100]
+    queries[0], entries[5, 3] = entries[100], np.nan
+    names = np.array([f"e{i}" for i in range(700)], dtype=object)
+    rows, distances, found = R._nearest_of_block(queries, entries, names, 3, slice_rows=64)
+    for i, query in enumerate(queries):
+        expected = sorted((d, name) for name, d in zip(names, ((query - entries) ** 2).sum(axis=1)) if d == d)[:3]
+        assert list(found[rows == i]) == [name for _, name in expected]
+        assert distances[rows == i] == pytest.approx([d for d, _ in expected])
+
+
 def test_approx_knn_recall_on_stored_vectors(spark, sf001):
     from churnscope.plans import retrieval
 
