@@ -1,19 +1,22 @@
 """Structured Streaming over the scoring-request feed.
 
 * The feed is a folder of Parquet files read with a declared schema.
-* Stateless outputs (scored and rejected requests) go to file sinks, which are
-  exactly-once with a checkpoint: a restart neither loses nor repeats rows.
+* Stateless outputs (scored and rejected requests) go to a sink each.  A batch has a folder of
+  its own in every sink, and a batch replayed after a failure writes that folder again, so a
+  restart neither loses nor repeats rows.
 * Running aggregations keep their state in the state store (update mode, no watermark,
-  so late rows still count).  Each micro-batch appends its changed rows tagged with the
-  batch id; the current view is the row of the latest batch per key.  A batch replayed
-  after a failure writes identical rows under the same id, so the view is unchanged.
+  so late rows still count).  Each micro-batch puts its changed rows into a serving table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnscope.streaming.serving import upsert
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -35,44 +38,33 @@ def read_request_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
-def run_to_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                 partition_by: str | None = None):
-    """Appends a stateless stream to a Parquet file sink; waits when processing what is available."""
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", sink) \
-        .option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+def _run(df: DataFrame, mode: str, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
+    """Hands every batch to ``write``; waits when processing what is available."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-def run_upserts(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Runs a streaming aggregation in update mode, appending changed rows per batch id."""
+def run_to_sinks(df: DataFrame, sinks: dict[str, Column], checkpoint: str, available_now: bool = True):
+    """Writes the rows that meet a condition to its sink, a Parquet folder; each row is computed once for all sinks."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+        kept = batch.persist()
+        try:
+            for sink, condition in sinks.items():
+                kept.where(condition).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        finally:
+            kept.unpersist()
 
-    writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _run(df, "append", write, checkpoint, available_now)
+
+
+def run_upserts(df: DataFrame, table: str, checkpoint: str, keys: list[str], available_now: bool = True):
+    """Keeps the current rows of a streaming aggregation in a serving table."""
+    return _run(df, "update", lambda batch, batch_id: upsert(batch, table, keys, batch_id), checkpoint, available_now)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
-
-
-def read_files(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """A file sink's committed rows (its metadata log hides partial writes)."""
-    return spark.read.schema(schema).parquet(sink)
-
-
-def current_view(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest row per key across all appended batches."""
-    rows = spark.read.schema(f"{schema}, _batch bigint").parquet(sink)
-    # A key has at most one row per batch, so each window partition is small.
-    w = Window.partitionBy(*keys).orderBy(F.desc("_batch"))
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_batch")
