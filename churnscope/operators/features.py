@@ -17,6 +17,9 @@ from churnscope.schema import ENCODED_CATEGORICALS, TENURE_BUCKET
 LOG_COLUMNS = ("TotalCharges",)
 SCALE_COLUMNS = ("MonthlyCharges", "TotalCharges")
 
+#: Levels that all categorical columns of a model may have together.
+MOST_LEVELS = 10_000
+
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -114,16 +117,18 @@ def encode_features(df: DataFrame, prep: Preprocessor) -> DataFrame:
 
 def fit_preprocessor(train: DataFrame, categoricals=ENCODED_CATEGORICALS,
                      log_columns=LOG_COLUMNS, scale_columns=SCALE_COLUMNS) -> Preprocessor:
-    """Learns log, scaling and drop-first one-hot parameters in one aggregation.
+    """Learns log, scaling and drop-first one-hot parameters.
 
     Scaling uses the mean and population standard deviation of non-null values (scale 1
-    when that is 0).  Levels are the distinct non-null values sorted by byte order; only
-    the level lists and two moments per column reach the driver.
+    when that is 0).  Levels are the distinct non-null values sorted by byte order.  Every
+    level becomes a feature of the model, so more than MOST_LEVELS are refused with an error.
     """
     cats = list(categoricals) + [TENURE_BUCKET]
+    valued = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), categorical_source(F.col, c).alias("level")) for c in cats]))
+    found = train.select(valued.alias("v")).select("v.*").where("level is not null").distinct().limit(MOST_LEVELS + 1).collect()
+    if len(found) > MOST_LEVELS:
+        raise ValueError(f"the categorical columns have more than {MOST_LEVELS} levels; leave out those that are no categories")
     aggs = []
-    for i, c in enumerate(cats):
-        aggs.append(F.array_sort(F.collect_set(categorical_source(F.col, c))).alias(f"l{i}"))
     pre = Preprocessor(tuple(log_columns), {}, ())
     for i, c in enumerate(scale_columns):
         v = prepared_value(c, pre)
@@ -131,7 +136,7 @@ def fit_preprocessor(train: DataFrame, categoricals=ENCODED_CATEGORICALS,
     row = train.agg(*aggs).first()
     onehot, pos = [], 0
     for i, c in enumerate(cats):
-        levels = sorted(row[f"l{i}"] or [], key=lambda s: s.encode("utf-8"))
+        levels = sorted((r.level for r in found if r.column == c), key=lambda s: s.encode("utf-8"))
         for j, lvl in enumerate(levels):
             onehot.append((c, lvl, None if j == 0 else pos))
             pos += 0 if j == 0 else 1

@@ -6,12 +6,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from churnscope.functions.buckets import tenure_bucket
 from churnscope.functions.labels import churn_flag
 from churnscope.operators import quantile_store
+from churnscope.operators.hotspots import hotspots
 from churnscope.operators.requests import clean_rows, parse_requests
 from churnscope.operators.scoring import load_active_model, with_probability
 from churnscope.plans.requests import score_requests
-from churnscope.schema import FEATURES, RANGES
+from churnscope.schema import FEATURES, RANGES, STRING_FEATURES
 from churnscope.session import checkpoint_root, work_path
 from churnscope.sources.tables import read_table
 
@@ -82,3 +84,11 @@ def rolling_score_quantiles(spark: SparkSession, base_dir: str, store: str | Non
                                 lambda rows: score_requests(parse_requests(rows), model).withColumnRenamed("_p", "value"))
     return quantile_store.rolling_quantiles(quantile_store.stored_summaries(spark, store, "client"), "client", DAYS,
                                             {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+
+
+def churn_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments of up to three customer traits that churn at least one and a half times as often as all customers."""
+    customers = read_table(spark, base_dir, "subscribers").where(F.col("Churn").isin("Yes", "No"))
+    checkpoint_root(spark)
+    traits = {c: F.col(c) for c in customers.columns if c in (*STRING_FEATURES, "SeniorCitizen")}
+    return hotspots(customers, traits | {"Tenure_bucket": tenure_bucket("tenure")}, F.col("Churn") == "Yes")
