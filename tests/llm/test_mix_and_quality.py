@@ -166,3 +166,29 @@ def test_held_out_documents_are_told_apart(spark):
     assert wrong <= 3
     none = quality_crf.train(docs, labels.limit(0))
     assert docs.select(quality_crf.quality_score(none)).distinct().first()[0] == 0.5
+
+
+def test_license_texts_and_headers_are_found_whole_commented_and_changed(spark):
+    """Every template is found as it is, within comment marks, and with a word changed; exact containment over all windows agrees."""
+    long_ones = [t for t in licenses.TEMPLATES if len(t[2].split()) > 25]
+    assert len(long_ones) >= 14
+    rows, expected = [], set()
+    for i, (name, _, notice) in enumerate(long_ones):
+        words = notice.split()
+        marked = "\n".join(" * " + " ".join(words[j:j + 9]) for j in range(0, len(words), 9))
+        changed = " ".join([*words[:12], "hereby", *words[13:]])
+        for j, body in enumerate((notice, f"/*\n{marked}\n */", changed)):
+            rows.append((10 * i + j, f"{'some code before ' * (7 * i)}{body}{' and after it' * 40}"))
+            expected.add((10 * i + j, name))
+        rows.append((10 * i + 5, " ".join(words[:len(words) // 2])))  # half a notice is none
+    found = {(r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {f for f in found if f[0] % 10 < 5} == expected
+    halves = {(doc_id, name) for doc_id, name in found if doc_id % 10 == 5}
+
+    def pairs(text):
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        return list(zip(words, words[1:]))
+
+    held = {(doc_id, name) for doc_id, text in rows if doc_id % 10 == 5 for name, _, notice in licenses.TEMPLATES
+            if len(set(pairs(notice)) & set(pairs(text))) >= 0.9 * len(set(pairs(notice)))}
+    assert halves <= held and {d for d, _ in halves} == {d for d, _ in held}
