@@ -3,7 +3,8 @@
 The ensemble (``tree_nodes`` layout) is compiled into one column expression per tree:
 nested CASE WHEN on the encoded features, summed with the base margin and passed
 through a sigmoid.  Scoring is therefore a narrow projection over the input - no join,
-no shuffle, no Python - and runs inside whole-stage codegen.  What the driver holds is the
+no shuffle, no Python - and runs inside whole-stage codegen.  Very large ensembles are
+scored by one vectorised function instead, so that plans stay small.  What the driver holds is the
 model, never the data.
 """
 
@@ -16,8 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from churnscope.functions.labels import churn_flag, churn_label, risk_level
 from churnscope.operators.features import (Preprocessor, encoded_features, preprocessor_from_rows,
                                            preprocessor_from_table)
+from churnscope.operators.reachable_leaves import ensemble_margin
 from churnscope.schema import FEATURES
 
+#: Ensembles of more nodes are scored by bit masks, as the compiled plan grows with every node.
+MOST_COMPILED_NODES = 5_000
+
 # Trees summed per intermediate column; keeps each generated expression small.
 TREES_PER_CHUNK = 10
 
@@ -147,6 +152,8 @@ def with_probability(df: DataFrame, model: ScoringModel, out: str = "_p",
                    if nd.feature is not None})
     # A level that no preprocessing row names is one that no customer has: its position is 0.
     feats = {**{u: F.lit(0.0) for u in used if u not in feats}, **feats}
+    if sum(map(len, model.ensemble.trees.values())) > MOST_COMPILED_NODES:
+        return df.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-ensemble_margin(model.ensemble, feats))))
     fcols = {name: f"_f{i}_{out}" for i, name in enumerate(used)}
     with_feats = df.select("*", *[feats[name].alias(c) for name, c in fcols.items()])
     parts = margin_columns(model.ensemble, {name: F.col(c) for name, c in fcols.items()})
