@@ -65,3 +65,11 @@ def test_rejected_customers_name_their_failed_checks(spark):
     _, rejected = clean_rows(spark.createDataFrame([tuple(r[f.name] for f in CUSTOMER_SCHEMA) for r in rows], CUSTOMER_SCHEMA))
     found = sorted((r.id, r.failed_checks) for r in rejected.collect())
     assert found == [(2, ["gender", "tenure", "Churn"]), (3, ["conflicting_id"]), (3, ["conflicting_id"])]
+
+
+def test_row_keys_are_made_without_sending_rows_to_every_task(spark, tmp_path):
+    files = [(1, "ids.csv", b"id,a\n7,x\nseven,y\n"), (2, "plain.csv", b"a\nx\ny\n")]
+    spark.createDataFrame(files, "file_id long, file_name string, content binary").write.parquet(f"{tmp_path}/upload_files.parquet")
+    keyed = uploads.with_row_id(spark, str(tmp_path))
+    assert sorted(map(tuple, keyed.collect())) == [(1, 1, True, 7), (1, 2, True, None), (2, 1, False, 1), (2, 2, False, 2)]
+    assert "Broadcast" not in keyed._jdf.queryExecution().executedPlan().toString()
