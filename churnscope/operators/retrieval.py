@@ -2,8 +2,9 @@
 
 Chunking and rendering are array expressions on each document, so they stay narrow.
 Nearest-neighbour search never materialises query x entry pairs: blocks of queries meet
-blocks of entries by their block numbers, each meeting keeps only the k best entries of a
-query (vectorised in the task with NumPy), and a per-query top-k merges the partial lists.
+blocks of entries, each task keeps only the k best entries of a query (vectorised with
+NumPy), and a per-query top-k merges the partial lists.  The exact search stores the blocks
+once and lets tasks read them from there, so vectors are shuffled once only.
 The approximate search deals both sides into cells around sampled entries first and lets a
 query meet only the entries of its nearest cells, unless it lies far from all of them.
 """
@@ -11,18 +12,25 @@ query meet only the entries of its nearest cells, unless it lies far from all of
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from churnscope.session import checkpoint_root
+
 CHUNK_SIZE = 800
 CHUNK_OVERLAP = 150
 # Whitespace as Python's str.isspace sees it: Unicode white space plus the separators 0x1c-0x1f.
 NON_BLANK = r"(?U)[^\s\x{1c}-\x{1f}]"
 # Vectors that a block of queries or entries holds on average.
 BLOCK_ROWS = 4096
+# Blocks that a task of the exact search reads of each side, and the parts that entries are dealt into as far as that allows.
+TASK_BLOCKS, ENTRY_PARTS = 16, 16
 # Cells of the approximate search: their centers are sent to all tasks, so there are at most this many.
 MOST_CELLS = 1024
 EMBED_DIM = 64
@@ -91,29 +99,55 @@ def _first_of_each(rows: np.ndarray, distances: np.ndarray, names: np.ndarray, k
     return rows[first], distances[first], names[first]
 
 
-def _nearest_of_block(queries: np.ndarray, entries: np.ndarray, names: np.ndarray, k: int, slice_rows: int):
-    """(query number, distance, entry name) of the k nearest entries of every query.
+def _kth_distances(rows: np.ndarray, distances: np.ndarray, n: int, k: int) -> np.ndarray:
+    """The kth distance found for each of n rows, infinity if there are fewer."""
+    known = np.bincount(rows, minlength=n)
+    kth = np.full(n, np.inf)
+    kth[known == k] = distances[(np.cumsum(known) - 1)[known == k]]
+    return np.where(np.isnan(kth), np.inf, kth)
+
+
+def _nearest_of_block(queries: np.ndarray, entries: np.ndarray, names: np.ndarray, k: int, slice_rows: int, found: tuple | None = None):
+    """(query number, distance, entry name) of the k nearest entries of every query, in order.
 
-    A matrix product gives all distances but for rounding.  Entries that it places within the k
-    nearest, or as near as its error allows, are measured exactly.  Vectors with NaN come last.
+    ``found``: what other entries gave before.  A matrix product gives all distances but for
+    rounding.  Entries that it places within the k nearest, or as near as its error allows, are
+    measured exactly.  Vectors with NaN come last.
     """
-    found = np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=object)
-    limit = np.full(len(queries), np.inf)  # no entry further away can be among the k nearest
+    found = found or (np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=str))
     lengths = (queries ** 2).sum(axis=1)
     for lo in range(0, len(entries), slice_rows):
         part = entries[lo:lo + slice_rows]
-        rough = _squared_distances(queries, part)
-        error = 1e-9 * (lengths + np.fmax.reduce((part ** 2).sum(axis=1)))
-        if len(part) >= k:
-            limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1] + error)
-        rows, columns = np.nonzero(~(rough > (limit + error)[:, None]))
+        others = (part ** 2).sum(axis=1)
+        most = lengths + 2 * np.fmax.reduce(others)
+        # Single precision is twice as fast and lets a few more entries through.
+        kind, unit = (np.float32, 2e-7) if np.fmax.reduce(most, initial=0) < 1e30 else (np.float64, 1e-15)
+        error = (queries.shape[1] + 8) * unit * most + 1e-30
+        # Squared distances less the query's own length.
+        rough = np.column_stack([queries, np.ones(len(queries))]).astype(kind) @ np.vstack([-2 * part.T, others]).astype(kind)
+        # No entry further away can be among the k nearest.
+        limit = _kth_distances(*found[:2], len(queries), k) - lengths + error
+        near = rough <= limit[:, None].astype(kind)
+        if len(part) >= k and np.count_nonzero(near) > 4 * k * len(queries):
+            limit = np.fmin(limit, np.partition(rough, k - 1, axis=1)[:, k - 1] + 2 * error)
+            near = rough <= limit[:, None].astype(kind)
+        near[~np.isfinite(limit)] = True
+        rows, columns = np.nonzero(near)
+        if not len(rows):
+            continue
         # Squared differences summed dimension by dimension, in the order Spark's array
         # aggregate uses, so distances match the column expression exactly.
         distances = np.zeros(len(rows))
         for j in range(queries.shape[1]):
             distances += (queries[rows, j] - part[columns, j]) ** 2
-        new = rows, distances, names[lo + columns]
-        found = _first_of_each(*(np.concatenate(pair) for pair in zip(found, new)), k)
+        changed = np.zeros(len(queries), dtype=bool)
+        changed[rows] = True
+        again = changed[found[0]]
+        new = rows, distances, names[lo + columns].astype(str)
+        better = _first_of_each(*(np.concatenate((old[again], more)) for old, more in zip(found, new)), k)
+        found = tuple(np.concatenate((old[~again], more)) for old, more in zip(found, better))
+        order = np.argsort(found[0], kind="stable")
+        found = tuple(values[order] for values in found)
     return found
 
 
@@ -156,6 +190,10 @@ def _nearest_in_cells(queries: DataFrame, entries: DataFrame, k: int, query_key:
     found = (dealt(queries, "qid", "q_block", "n_q", "e_block", "n_e").groupBy(*keys)
              .cogroup(dealt(entries, "entry_id", "e_block", "n_e", "q_block", "n_q").groupBy(*keys))
              .applyInPandas(_block_topk(k), "qid long, entry_id string, distance double"))
+    return _k_best(found, k, query_key)
+
+
+def _k_best(found: DataFrame, k: int, query_key: str) -> DataFrame:
     best = Window.partitionBy("qid").orderBy("distance", "entry_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("qid").alias(query_key), F.col("rank").cast("int"), "entry_id", "distance"))
@@ -165,6 +203,53 @@ def _with_vectors(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.where(F.col("embedding").isNotNull()).select(F.col(key).alias(name), "embedding")
 
 
+def _stored_blocks(df: DataFrame, key: str, kind: str, parts: int, block: int) -> DataFrame:
+    """Rows (key, embedding) as stored blocks of vectors of one length, dealt into ``parts``."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths()
+            for width in lengths.unique().to_pylist():
+                alike = batch.filter(pc.equal(lengths, width))
+                for lo in range(0, alike.num_rows, block):
+                    part = alike.slice(lo, block)
+                    values = part["embedding"].flatten().to_numpy(zero_copy_only=False)
+                    yield pa.record_batch([pa.array([width], pa.int32()), pa.array([part[key].to_pylist()], pa.list_(part[key].type)),
+                                           pa.array([values.astype(np.float64).tobytes()], pa.binary())], ["width", "keys", "vectors"])
+
+    checkpoint_root(df.sparkSession)
+    dealt = df.select(key, F.col("embedding").cast("array<double>")).repartition(parts, key)
+    return dealt.mapInArrow(pack, f"width int, keys array<{kind}>, vectors binary").checkpoint()
+
+
+def _nearest_of_pairs(k: int, slice_rows: int = 1024):
+    """The k nearest entries for the queries of each block, over all blocks of entries that follow each other with it."""
+    def matrix(row: dict, name: str) -> np.ndarray:
+        return np.frombuffer(row[name], np.float64).reshape(-1, row["width"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result() -> pa.RecordBatch:
+            rows, distances, names = found
+            return pa.record_batch([pa.array(qids[rows], pa.int64()), pa.array(names.tolist(), pa.string()), pa.array(distances)],
+                                   ["qid", "entry_id", "distance"])
+
+        number = found = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["number"] != number:
+                    if found:
+                        yield result()
+                    number, found, qids = row["number"], None, np.array(row["qids"], np.int64)
+                if row["width"] == row["entry_width"]:
+                    # Without components all distances are zero.
+                    queries, entries = (matrix(row, c) if row["width"] else np.zeros((len(row[n]), 0)) for c, n in (("queries", "qids"), ("entries", "names")))
+                    found = _nearest_of_block(queries, entries, np.array(row["names"], dtype=str), k, slice_rows, found)
+        if found:
+            yield result()
+
+    return run
+
+
 def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str = "question_id",
              block: int = BLOCK_ROWS) -> DataFrame:
     """Exact k nearest entries per query by squared Euclidean distance (ties by entry_id).
@@ -172,9 +257,15 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str =
     ``queries``: (query_key, embedding); ``corpus``: (entry_id, embedding).  Null
     embeddings are skipped.  Returns query_key, rank (1..k), entry_id, distance.
     """
-    everywhere = F.lit(0).alias("cell")
-    return _nearest_in_cells(_with_vectors(queries, query_key, "qid").select("*", everywhere),
-                             _with_vectors(corpus, "entry_id", "entry_id").select("*", everywhere), k, query_key, block)
+    q, e = _with_vectors(queries, query_key, "qid"), _with_vectors(corpus, "entry_id", "entry_id")
+    asked, there = (-(-df.count() // block) for df in (q, e))
+    q = _stored_blocks(q, "qid", "long", max(1, -(-asked // TASK_BLOCKS)), block).select(
+        F.monotonically_increasing_id().alias("number"), "width", F.col("keys").alias("qids"), F.col("vectors").alias("queries"))
+    e = _stored_blocks(e, "entry_id", "string", max(1, min(there, ENTRY_PARTS), -(-there // TASK_BLOCKS)), block).select(
+        F.col("width").alias("entry_width"), F.col("keys").alias("names"), F.col("vectors").alias("entries"))
+    # Every pair of parts is a task that reads both from where they are stored.
+    found = q.crossJoin(e.hint("shuffle_replicate_nl")).mapInArrow(_nearest_of_pairs(k), "qid long, entry_id string, distance double")
+    return _k_best(found, k, query_key)
 
 
 def _nearest_cells(centers: np.ndarray, probes: int, within: float = np.inf):

@@ -184,6 +184,14 @@ def test_knn_is_the_same_in_small_blocks(spark):
     assert sorted(R.knn_join(q, c, 3, block=5).collect()) == whole
 
 
+def test_knn_shuffles_only_what_tasks_found(spark):
+    vectors = spark.range(40).select("id", F.array(F.col("id").cast("float")).alias("embedding"))
+    found = R.knn_join(vectors.withColumnRenamed("id", "question_id"), vectors.select(F.col("id").cast("string").alias("entry_id"), "embedding"), 1, block=5)
+    assert sorted((r.question_id, r.entry_id) for r in found.collect()) == [(i, str(i)) for i in range(40)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "CartesianProduct" in plan and plan.count("Exchange hash") == 1
+
+
 def test_nearest_of_block_is_exact_with_ties_and_odd_vectors():
     rng = np.random.default_rng(7)
     queries, entries = rng.normal(size=(50, 16)), rng.normal(size=(700, 16)) * rng.choice([1, 1e3], size=(700, 1))
