@@ -1,6 +1,8 @@
 """Exact search for the k highest inner products, by narrowing histograms of all scores.
 
-Every query is scored against every candidate, block against block.  A first pass counts
+Every query is scored against every candidate, block against block.  Blocks are stored, and
+tasks read them from there, so that vectors are not shuffled once for each block they meet;
+nor is anything sent to all tasks that grows with the queries.  A first pass counts
 each query's scores in wide bins over the possible range.  The bin that holds the kth highest
 score is cut into narrower bins and counted again, until a bin is one score wide.  Then the
 kth score is known, and a last pass returns what lies above it, and of the candidates that
@@ -10,10 +12,13 @@ list are ever held or moved.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnscope.llm.storing import stored
@@ -22,6 +27,8 @@ from churnscope.llm.storing import stored
 BIN_BITS = 10
 #: Vectors in a block of queries and of candidates (on average).
 QUERY_BLOCK, CANDIDATE_BLOCK = 512, 2048
+#: Blocks that a task reads of each side (on average), and the parts that candidates are dealt into as far as that allows.
+TASK_BLOCKS, CANDIDATE_PARTS = 32, 16
 
 
 def fixed_point(vector: str | Column, scale: int = 256) -> Column:
@@ -31,13 +38,13 @@ def fixed_point(vector: str | Column, scale: int = 256) -> Column:
     return F.when(fit, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _packed(vectors: DataFrame, blocks: int, names: tuple[str, str, str, str]) -> DataFrame:
-    """Rows (id, vector, and for queries low and wanted) gathered into blocks of vectors of one length.
+def _packed(vectors: DataFrame, blocks: int, parts: int, names: tuple[str, str, str, str, str]) -> DataFrame:
+    """Rows (id, vector, and for queries low and wanted) as stored blocks of vectors of one length, dealt into ``parts``.
 
     Repeated ids count once; of different vectors under one id the smallest is taken.
     """
-    number, ids, packed, bounds = names
-    schema = pa.schema([(number, pa.int32()), ("width", pa.int32()), (ids, pa.binary()), (packed, pa.binary()), (bounds, pa.binary())])
+    number, size, ids, packed, bounds = names
+    schema = pa.schema([(number, pa.int32()), (size, pa.int32()), (ids, pa.binary()), (packed, pa.binary()), (bounds, pa.binary())])
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -50,54 +57,84 @@ def _packed(vectors: DataFrame, blocks: int, names: tuple[str, str, str, str]) -
         columns = [[group["number"][0].as_py()], [width], *([x.astype(np.int64).tobytes()] for x in (own[order], rows[order], extra))]
         return pa.table([pa.array(c, t.type) for c, t in zip(columns, schema)], schema=schema)
 
-    return (vectors.select("id", "vector", "low", "wanted", F.size("vector").alias("width"),
-                           F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("number"))
-            .groupBy("number", "width")
-            .applyInArrow(pack, f"{number} int, width int, {ids} binary, {packed} binary, {bounds} binary"))
+    return stored(vectors.select("id", "vector", "low", "wanted", F.size("vector").alias("width"),
+                                 F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("number"))
+                  .repartition(parts, "number").groupBy("number", "width")
+                  .applyInArrow(pack, f"{number} int, {size} int, {ids} binary, {packed} binary, {bounds} binary"))
 
 
-def _each_pair(work, names: list[str]):
-    """Calls ``work`` with query ids, their lows and wanted numbers, candidate ids and all scores of two blocks."""
+def _each_pair(new_work, names: list[str]):
+    """Works through pairs of blocks; ``new_work`` gives each block of queries its own object.
+
+    That gets all scores of one block of candidates after the other, and gives its result at the end.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = work = None
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 read = lambda name: np.frombuffer(row[name], np.int64)
+                if (row["query_block"], row["query_width"]) != current:
+                    if work:
+                        yield pa.record_batch(work.result(), names)
+                    current = row["query_block"], row["query_width"]
+                    work = new_work(read("query_ids"), *read("query_bounds").reshape(2, -1))
+                if row["width"] != row["query_width"]:
+                    continue
                 ids, others = read("query_ids"), read("ids")
                 q, c = (read(v).reshape(len(i), row["width"]) for v, i in (("query_vectors", ids), ("vectors", others)))
                 largest = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * row["width"]
                 # Doubles are exact, and much faster, as long as no sum reaches 2**53.
                 scores = (q.astype(float) @ c.astype(float).T).astype(np.int64) if largest < 2**53 else q @ c.T
-                low, wanted = read("query_bounds").reshape(2, -1)
-                found = [work(int(i), int(a), int(n), others[others != i], s[others != i]) for i, a, n, s in zip(ids, low, wanted, scores)]
-                if found:
-                    yield pa.record_batch([np.concatenate(x).astype(np.int64) for x in zip(*found)], names)
+                # Ids are in order: a query's own place among the candidates, if it has one.
+                own = np.minimum(np.searchsorted(others, ids), len(others) - 1)
+                rows = np.flatnonzero(others[own] == ids)
+                work.add(others, scores, (rows, own[rows]))
+        if work:
+            yield pa.record_batch(work.result(), names)
 
     return run
 
 
-def _count_bins(bits: int, step: int):
-    """Filled bins from the top of a query's interval down, as far as the wanted score can lie."""
+class _Bins:
+    """Filled bins from the top of each query's interval down, as far as the wanted score can lie."""
+
+    def __init__(self, bits: int, step: int, ids: np.ndarray, low: np.ndarray, wanted: np.ndarray):
+        self.bits, self.ids, self.first, self.wanted = bits, ids, low >> bits, wanted
+        self.counts = np.zeros((len(ids), 1 << step), np.int64)
 
-    def work(query: int, low: int, wanted: int, ids: np.ndarray, scores: np.ndarray):
-        inside = scores[(scores >= low) & (scores - low < 1 << bits + step)]
-        bins, n = np.unique(inside >> bits, return_counts=True)
-        bins, n = bins[::-1], n[::-1]
-        need = np.cumsum(n) - n < wanted
-        return np.full(need.sum(), query), bins[need], n[need]
+    def add(self, others: np.ndarray, scores: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> None:
+        bins = (scores >> self.bits) - self.first[:, None]
+        inside = (bins >= 0) & (bins < self.counts.shape[1])
+        inside[own] = False
+        places = (bins + np.arange(len(bins))[:, None] * self.counts.shape[1])[inside]
+        self.counts += np.bincount(places, minlength=self.counts.size).reshape(self.counts.shape)
 
-    return work
+    def result(self) -> list[np.ndarray]:
+        above = np.cumsum(self.counts[:, ::-1], axis=1)[:, ::-1] - self.counts
+        query, place = np.nonzero((self.counts > 0) & (above < self.wanted[:, None]))
+        return [self.ids[query], self.first[query] + place, self.counts[query, place], self.wanted[query]]
 
 
-def _best(k: int):
-    """A block's k best at or above the kth score."""
+class _Best:
+    """The k best candidates of each query at or above its kth score."""
 
-    def work(query: int, low: int, wanted: int, ids: np.ndarray, scores: np.ndarray):
-        ids, scores = ids[scores >= low], scores[scores >= low]
-        first = np.lexsort((ids, -scores))[:k]
-        return np.full(len(first), query), ids[first], scores[first]
+    def __init__(self, k: int, ids: np.ndarray, low: np.ndarray, wanted: np.ndarray):
+        self.k, self.ids, self.low = k, ids, low
+        self.found = [np.empty(0, np.int64)] * 3
 
-    return work
+    def add(self, others: np.ndarray, scores: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> None:
+        high = scores >= self.low[:, None]
+        high[own] = False
+        query, place = np.nonzero(high)
+        query, ids, scores = (np.concatenate(x) for x in zip(self.found, (query, others[place], scores[query, place])))
+        order = np.lexsort((ids, -scores, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < self.k]
+        self.found = [query[order], ids[order], scores[order]]
+
+    def result(self) -> list[np.ndarray]:
+        return [self.ids[self.found[0]], *self.found[1:]]
 
 
 def top_scores(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
@@ -116,13 +153,15 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFra
         return df, n, longest or 0.0
 
     (queries, asked, query_norm), (candidates, there, norm_there) = sized(queries), sized(candidates)
-    blocks = max(1, -(-there // CANDIDATE_BLOCK))
-    packed = stored(_packed(candidates.withColumns({"low": F.lit(0), "wanted": F.lit(0)}), blocks, ("block", "ids", "vectors", "bounds")).drop("bounds"))
+    blocks, query_blocks = max(1, -(-there // CANDIDATE_BLOCK)), max(1, -(-asked // QUERY_BLOCK))
+    packed = _packed(candidates.withColumns({"low": F.lit(0), "wanted": F.lit(0)}), blocks, max(min(blocks, CANDIDATE_PARTS), -(-blocks // TASK_BLOCKS)),
+                     ("block", "width", "ids", "vectors", "bounds")).drop("block", "bounds")
 
-    def scored(bounded: DataFrame, work, names: list[str]) -> DataFrame:
-        sides = _packed(bounded, max(1, -(-asked // QUERY_BLOCK)), ("query_block", "query_ids", "query_vectors", "query_bounds"))
-        pairs = sides.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(packed, ["block", "width"])
-        return pairs.drop("block", "query_block").mapInArrow(_each_pair(work, names), ", ".join(f"{n} long" for n in names))
+    def scored(bounded: DataFrame, new_work, names: list[str]) -> DataFrame:
+        sides = _packed(bounded, query_blocks, -(-query_blocks // TASK_BLOCKS), ("query_block", "query_width", "query_ids", "query_vectors", "query_bounds"))
+        # Every pair of parts is a task that reads both from where they are stored.
+        pairs = sides.crossJoin(packed.hint("shuffle_replicate_nl"))
+        return pairs.mapInArrow(_each_pair(new_work, names), ", ".join(f"{n} long" for n in names))
 
     # All scores lie within the product of the longest norms; a bit more allows for rounding.
     bits = min(63, int(query_norm * norm_there).bit_length() + 2)
@@ -130,12 +169,18 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFra
     while bits:
         step = min(BIN_BITS, bits)
         bits -= step
-        bins = scored(bounded, _count_bins(bits, step), ["id", "bin", "n"]).groupBy("id", "bin").agg(F.sum("n").alias("n"))
+        bins = scored(bounded, partial(_Bins, bits, step), ["id", "bin", "n", "wanted"]).groupBy("id", "bin").agg(
+            F.sum("n").alias("n"), F.max("wanted").alias("wanted"))
         above = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("bin"))) - F.col("n")
-        wanted = bounded.select("id", "wanted").distinct()
-        chosen = (bins.withColumn("above", above).join(wanted, "id").where("above < wanted")
+        chosen = (bins.withColumn("above", above).where("above < wanted")
                   .groupBy("id").agg(F.min("bin").alias("bin"), F.min(F.col("wanted") - F.col("above")).alias("wanted")))
-        bounded = queries.join(stored(chosen), "id").select("id", "vector", (F.col("bin") * (1 << bits)).alias("low"), "wanted")
-    found = scored(bounded, _best(k), ["query_id", "vec_id", "score"])
+        # One row for each query: too many to be sent to every task.
+        bounded = queries.join(stored(chosen).hint("merge"), "id").select("id", "vector", (F.col("bin") * (1 << bits)).alias("low"), "wanted")
+    found = scored(bounded, partial(_Best, k), ["query_id", "vec_id", "score"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+# Functions of this module run inside executor tasks; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

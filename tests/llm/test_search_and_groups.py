@@ -30,6 +30,15 @@ def test_top_scores(spark, largest):
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(vectors, asked, 5))
 
 
+def test_vectors_are_not_shuffled_for_each_block_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 10)
+    table = spark.range(100).select("id", F.array("id", F.lit(1).cast("long")).alias("vector"))
+    found = vector_search.top_scores(table.where("id % 50 = 0"), table, k=2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1), (0, 2, 2, 1), (50, 1, 99, 4951), (50, 2, 98, 4901)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "CartesianProduct" in plan and "BroadcastExchange" not in plan and plan.count("Exchange hash") == 1
+
+
 def test_no_queries_or_candidates(spark):
     none = spark.createDataFrame([], "id long, vector array<long>")
     one = spark.createDataFrame([(1, [1, 2])], "id long, vector array<long>")
