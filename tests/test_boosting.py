@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import functions as F
 
+from churnscope.operators import boosting
 from churnscope.operators.boosting import Settings, bin_features, boost
 from churnscope.operators.reachable_leaves import ensemble_margin
 from churnscope.operators.scoring import Node, TreeEnsemble, with_probability
@@ -119,3 +120,26 @@ def test_model_selection(spark, sf001, tmp_path):
     assert max(sizes) - min(sizes) <= 1
     model = load_model(spark, str(tmp_path / "bundle"))
     assert prediction_quality(with_probability(customers, model).select("_p", (F.col("Churn") == "Yes").alias("y"))).first().auc > 0.74
+
+
+def test_sums_by_node_and_bin():
+    chosen = np.random.default_rng(5)
+    bins = np.stack([chosen.integers(0, most, 500) for most in (2, 1, 40, 2)]).astype(np.uint8)
+    bins[3, :9] = boosting.MISSING
+    at, g, h = chosen.integers(0, 4, 500), chosen.integers(-9, 9, 500), chosen.integers(0, 9, 500)
+    total, expected = np.zeros((2, 4, 4 * 256)), np.zeros((2, 4, 4 * 256))
+    boosting._add_sums(total, bins, at, g, h)
+    for f in range(4):
+        for i in range(500):
+            expected[:, f, at[i] * 256 + bins[f, i]] += g[i], h[i]
+    assert np.array_equal(total, expected)
+
+
+def test_only_features_of_many_values_need_quantiles(spark, monkeypatch):
+    asked = []
+    real = boosting.F.percentile_approx
+    monkeypatch.setattr(boosting.F, "percentile_approx", lambda *a: asked.append(a) or real(*a))
+    rows = spark.range(1000).select((F.col("id") % 2).alias("flag"), F.lit(3).alias("same"), F.lit(None).cast("double").alias("none"), F.col("id").alias("many"))
+    binned = boosting.bin_features(rows, {c: F.col(c) for c in rows.columns}, F.col("flag") == 1)
+    assert len(asked) == 1
+    assert [list(c) for c in binned.cuts[:3]] == [[1.0, np.inf], [np.inf], [np.inf]] and len(binned.cuts[3]) == boosting.BINS - 1 + 1
