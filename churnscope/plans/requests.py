@@ -32,6 +32,15 @@ def score_requests(parsed: DataFrame, model: ScoringModel) -> DataFrame:
         "_p", F.when(F.col("accepted"), F.col("_p")))
 
 
+def accepted_rows(scored: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of the accepted requests.
+
+    Rejected rows leave as empty lists.  Spark would move a filter on ``accepted`` below the
+    parsing, where every use of a field parses the whole body again.
+    """
+    return scored.select(F.inline(F.when(F.col("accepted"), F.array(F.struct(*columns)))))
+
+
 def request_outcomes(df: DataFrame, model: ScoringModel) -> DataFrame:
     """One outcome row per request: scored with its results, or rejected with its error fields."""
     scored = score_requests(parse_requests(df), model)
@@ -85,18 +94,18 @@ def prediction_json(spark: SparkSession, base_dir: str) -> DataFrame:
     p = F.col("_p")
     reply = F.to_json(F.struct(churn_flag(p).alias("prediction"), p.alias("churn_probability"),
                                risk_level(p).alias("risk_level")))
-    return scored.where("accepted").select("request_id", reply.alias("reply"))
+    return accepted_rows(scored, "request_id", reply.alias("reply"))
 
 
 def assistant_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replies to the assistant's prediction tool: word, percent, tier and an input summary."""
     model = load_active_model(spark, base_dir)
     calls = requests(spark, base_dir).where(F.col("client") == "assistant-tool").select("request_id", "body")
-    scored = score_requests(parse_requests(calls), model).where("accepted")
+    scored = score_requests(parse_requests(calls), model)
     p = F.col("_p")
     summary = F.struct(*[F.col(c) for c in ("gender", "tenure", "InternetService", "Contract",
                                             "MonthlyCharges", "PaymentMethod")])
-    return scored.select("request_id", churn_label(p, yes="CHURN", no="STAY").alias("prediction"),
+    return accepted_rows(scored, "request_id", churn_label(p, yes="CHURN", no="STAY").alias("prediction"),
                          F.bround(p * 100.0, 2).alias("churn_probability"), risk_level(p).alias("risk_level"),
                          summary.alias("input_summary"))
 
