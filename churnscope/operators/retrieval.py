@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import FloatType
 
 from churnscope.session import checkpoint_root
 
@@ -29,8 +30,8 @@ CHUNK_OVERLAP = 150
 NON_BLANK = r"(?U)[^\s\x{1c}-\x{1f}]"
 # Vectors that a block of queries or entries holds on average.
 BLOCK_ROWS = 4096
-# Blocks that a task of the exact search reads of each side, and the parts that entries are dealt into as far as that allows.
-TASK_BLOCKS, ENTRY_PARTS = 16, 16
+# Blocks of queries and of entries that a task of the exact search reads at most, and the tasks that it is dealt into if there are enough blocks.
+QUERY_BLOCKS, ENTRY_BLOCKS, TASKS = 4, 64, 32
 # Cells of the approximate search: their centers are sent to all tasks, so there are at most this many.
 MOST_CELLS = 1024
 EMBED_DIM = 64
@@ -204,7 +205,12 @@ def _with_vectors(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _stored_blocks(df: DataFrame, key: str, kind: str, parts: int, block: int) -> DataFrame:
-    """Rows (key, embedding) as stored blocks of vectors of one length, dealt into ``parts``."""
+    """Rows (key, embedding) as stored blocks of vectors of one length, dealt into ``parts``.
+
+    Components keep their precision, so single ones take half the room.
+    """
+    single = df.schema["embedding"].dataType.elementType == FloatType()
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths()
@@ -214,17 +220,21 @@ def _stored_blocks(df: DataFrame, key: str, kind: str, parts: int, block: int) -
                     part = alike.slice(lo, block)
                     values = part["embedding"].flatten().to_numpy(zero_copy_only=False)
                     yield pa.record_batch([pa.array([width], pa.int32()), pa.array([part[key].to_pylist()], pa.list_(part[key].type)),
-                                           pa.array([values.astype(np.float64).tobytes()], pa.binary())], ["width", "keys", "vectors"])
+                                           pa.array([values.astype(np.float32 if single else np.float64).tobytes()], pa.binary())], ["width", "keys", "vectors"])
 
     checkpoint_root(df.sparkSession)
-    dealt = df.select(key, F.col("embedding").cast("array<double>")).repartition(parts, key)
+    dealt = df.select(key, F.col("embedding").cast("array<float>" if single else "array<double>")).repartition(parts, key)
     return dealt.mapInArrow(pack, f"width int, keys array<{kind}>, vectors binary").checkpoint()
 
 
 def _nearest_of_pairs(k: int, slice_rows: int = 1024):
     """The k nearest entries for the queries of each block, over all blocks of entries that follow each other with it."""
-    def matrix(row: dict, name: str) -> np.ndarray:
-        return np.frombuffer(row[name], np.float64).reshape(-1, row["width"])
+    def matrix(row: dict, name: str, keys: str) -> np.ndarray:
+        components = len(row[keys]) * row["width"]
+        if not components:
+            return np.zeros((len(row[keys]), 0))
+        kind = np.float32 if len(row[name]) == 4 * components else np.float64
+        return np.frombuffer(row[name], kind).reshape(-1, row["width"]).astype(np.float64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
@@ -242,7 +252,7 @@ def _nearest_of_pairs(k: int, slice_rows: int = 1024):
                     number, found, qids = row["number"], None, np.array(row["qids"], np.int64)
                 if row["width"] == row["entry_width"]:
                     # Without components all distances are zero.
-                    queries, entries = (matrix(row, c) if row["width"] else np.zeros((len(row[n]), 0)) for c, n in (("queries", "qids"), ("entries", "names")))
+                    queries, entries = matrix(row, "queries", "qids"), matrix(row, "entries", "names")
                     found = _nearest_of_block(queries, entries, np.array(row["names"], dtype=str), k, slice_rows, found)
         if found:
             yield result()
@@ -259,9 +269,12 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, query_key: str =
     """
     q, e = _with_vectors(queries, query_key, "qid"), _with_vectors(corpus, "entry_id", "entry_id")
     asked, there = (-(-df.count() // block) for df in (q, e))
-    q = _stored_blocks(q, "qid", "long", max(1, -(-asked // TASK_BLOCKS)), block).select(
+    # Each part of the entries gives k rows for every query, so there are only as many as their size or the number of tasks asks for.
+    q_parts = max(1, min(asked, TASKS), -(-asked // QUERY_BLOCKS))
+    e_parts = max(1, min(there, -(-TASKS // q_parts)), -(-there // ENTRY_BLOCKS))
+    q = _stored_blocks(q, "qid", "long", q_parts, block).select(
         F.monotonically_increasing_id().alias("number"), "width", F.col("keys").alias("qids"), F.col("vectors").alias("queries"))
-    e = _stored_blocks(e, "entry_id", "string", max(1, min(there, ENTRY_PARTS), -(-there // TASK_BLOCKS)), block).select(
+    e = _stored_blocks(e, "entry_id", "string", e_parts, block).select(
         F.col("width").alias("entry_width"), F.col("keys").alias("names"), F.col("vectors").alias("entries"))
     # Every pair of parts is a task that reads both from where they are stored.
     found = q.crossJoin(e.hint("shuffle_replicate_nl")).mapInArrow(_nearest_of_pairs(k), "qid long, entry_id string, distance double")

@@ -300,3 +300,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
         streams.score_request_stream(spark, sf001).select("request_id", "status")).count() == 0
     again = streams.score_request_stream(spark, sf001, work=work, feed_dir=feed_dir)
     assert again.count() == feed.count()
+
+
+def test_search_stores_single_precision_as_it_is_and_returns_few_partial_lists(spark):
+    rows = spark.range(600).select(F.col("id").alias("question_id"), F.array((F.col("id") / 7).cast("float"), F.lit(0.1).cast("float")).alias("embedding"))
+    stored = {kind: R._stored_blocks(rows.select(F.col("question_id").alias("qid"), F.col("embedding").cast(f"array<{kind}>").alias("embedding")), "qid", "long", 2, 100)
+              for kind in ("float", "double")}
+    assert [stored[kind].agg(F.sum(F.length("vectors"))).first()[0] for kind in ("float", "double")] == [600 * 2 * 4, 600 * 2 * 8]
+    corpus = rows.select(F.col("question_id").cast("string").alias("entry_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    found = R.knn_join(rows, corpus, 1, block=10)
+    assert found.where((F.col("entry_id") != F.col("question_id").cast("string")) | (F.col("distance") != 0)).count() == 0
+    assert found.count() == 600
