@@ -143,3 +143,32 @@ def test_only_features_of_many_values_need_quantiles(spark, monkeypatch):
     binned = boosting.bin_features(rows, {c: F.col(c) for c in rows.columns}, F.col("flag") == 1)
     assert len(asked) == 1
     assert [list(c) for c in binned.cuts[:3]] == [[1.0, np.inf], [np.inf], [np.inf]] and len(binned.cuts[3]) == boosting.BINS - 1 + 1
+
+
+def test_ends_of_features_skip_missing_values_and_count_nan_as_greatest(spark):
+    rows = spark.createDataFrame([([0.0, 1.0, None, 2.0],), ([1.0, None, None, float("nan")],), ([0.0, 3.0, None, 2.0],), ([1.0, 2.0, None, 2.0],)],
+                                 "x array<double>").repartition(3)
+    ends = boosting._ends(rows, 4)
+    assert ends[:3] == [(0.0, 1.0), (1.0, 3.0), (None, None)]
+    assert ends[3][0] == 2.0 and ends[3][1] != ends[3][1]
+    assert [i for i in boosting._with_more_values(rows, ends) if i < 3] == [1]
+
+
+def test_sums_by_bin_are_those_of_single_rows():
+    rng = np.random.default_rng(3)
+    bins = np.vstack([rng.integers(0, 2, (11, 500)), rng.integers(0, 64, (2, 500))]).astype(np.uint8)
+    bins[12, ::7] = boosting.MISSING
+    at, g, h = rng.integers(0, 4, 500).astype(np.int8), *rng.integers(-2 ** 20, 2 ** 20, (2, 500)).astype(float)
+    total, expected = np.zeros((2, 2, 13, 1024))
+    boosting._add_sums(total, bins, at, g, h)
+    for f in range(13):
+        for values, sums in zip((g, h), expected):
+            np.add.at(sums[f], at.astype(int) * 256 + bins[f], values)
+    assert (total == expected).all()
+
+
+def test_nodes_reached_are_held_as_short_numbers():
+    tree = boosting._Tree(3)
+    tree.feature[:3], tree.cut[:3], tree.missing_yes[1] = (0, 1, 0), (5, 0, 9), True
+    reached = tree.reached(np.array([[1, 1, 7, 12, 255], [0, 255, 0, 1, 1]], np.uint8))
+    assert reached.tolist() == [3, 3, 5, 6, 6] and reached.dtype.itemsize == 1
