@@ -172,3 +172,18 @@ def test_nodes_reached_are_held_as_short_numbers():
     tree.feature[:3], tree.cut[:3], tree.missing_yes[1] = (0, 1, 0), (5, 0, 9), True
     reached = tree.reached(np.array([[1, 1, 7, 12, 255], [0, 255, 0, 1, 1]], np.uint8))
     assert reached.tolist() == [3, 3, 5, 6, 6] and reached.dtype.itemsize == 1
+
+
+def test_features_of_two_bins_are_stored_as_bits(spark):
+    rows = spark.range(0, 800, 1, 1).select("id", *[(F.shiftright("id", i) % 2).alias(f"bit{i}") for i in range(9)])
+    binned = bin_features(rows, {c: F.col(c) for c in rows.columns}, F.col("bit0") == 1)
+    stored = binned.blocks.agg(F.sum(F.length("bins"))).first()[0]
+    assert stored < 4 * 800  # one byte for the id and nine bits
+
+
+def test_packed_bins_are_those_given():
+    rng = np.random.default_rng(7)
+    bins = np.vstack([rng.integers(0, 2, (9, 100)), rng.integers(0, 64, (2, 100)), rng.integers(0, 2, (1, 100))]).astype(np.uint8)
+    bins[4, ::9] = boosting.MISSING
+    packed = boosting._Bins(boosting._Bins.pack(bins), *bins.shape)
+    assert all(np.array_equal(packed[f], bins[f]) for f in range(len(bins)))
